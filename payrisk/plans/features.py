@@ -181,22 +181,36 @@ def preprocess_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ training inputs
 
 def training_frame(df: DataFrame) -> tuple[DataFrame, list[str]]:
-    """The wide all-double training table and its feature names, in training order."""
+    """The wide all-double training table and its feature names, in training order.
+
+    Level names may differ only by case (``Airtime`` and ``AIRTIME``), which Spark
+    column resolution would not tell apart, so the wide table names feature ``i``
+    ``f<i>``; the returned list maps those positions to the real names.
+    """
     stats = enc.CategoryStats.collect(df, DUMMY_COLUMNS, target=None)
     levels = _dummy_levels(stats, DUMMY_COLUMNS)
-    numeric = [F.coalesce(F.when(~F.isnan(F.col(c).cast("double")), F.col(c).cast("double")),
-                          F.lit(0.0)).alias(c) for c in TRAINING_NUMERIC]
-    dummies = [F.coalesce((F.col(c) == F.lit(lv)).cast("double"), F.lit(0.0)).alias(f"{c}_{lv}")
-               for c in DUMMY_COLUMNS for lv in levels[c]]
+    exprs = [F.coalesce(F.when(~F.isnan(F.col(c).cast("double")), F.col(c).cast("double")),
+                        F.lit(0.0)) for c in TRAINING_NUMERIC]
+    exprs += [F.coalesce((F.col(c) == F.lit(lv)).cast("double"), F.lit(0.0))
+              for c in DUMMY_COLUMNS for lv in levels[c]]
     names = TRAINING_NUMERIC + [f"{c}_{lv}" for c in DUMMY_COLUMNS for lv in levels[c]]
-    return df.select(TRANSACTION_ID, TARGET, *numeric, *dummies), names
+    return df.select(TRANSACTION_ID, TARGET, *[e.alias(position_name(i)) for i, e in enumerate(exprs)]), names
+
+
+def position_name(i: int) -> str:
+    return f"f{i}"
+
+
+def position_names(names: list[str]) -> list[str]:
+    return [position_name(i) for i in range(len(names))]
 
 
 def training_matrix_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Long form of the training table: one row per transaction and feature."""
     wide, names = training_frame(distinct_clean(spark, data_dir))
     return wide.select(TRANSACTION_ID, TARGET, F.explode(F.array(*[
-        F.struct(F.lit(c).alias("feature"), F.col(f"`{c}`").alias("value")) for c in names]))
+        F.struct(F.lit(c).alias("feature"), F.col(position_name(i)).alias("value"))
+        for i, c in enumerate(names)]))
         .alias("e")).select(TRANSACTION_ID, TARGET, "e.feature", "e.value")
 
 

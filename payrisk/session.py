@@ -78,3 +78,18 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise a frame with a reliable checkpoint so lost executors do not replay its plan."""
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists on its (possibly remote) file system."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath)
+
+
+def stored_path(spark: SparkSession, kind: str, source: str) -> str:
+    """A stable path for objects fitted on ``source`` (a data folder), shared between jobs."""
+    import hashlib
+    digest = hashlib.sha1(source.rstrip("/").encode("utf-8")).hexdigest()[:16]
+    return work_path(spark, "stored", f"{kind}-{digest}")
