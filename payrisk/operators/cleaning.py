@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payrisk.functions.columns import nan_to_null, parse_event_time
@@ -31,19 +31,17 @@ def with_event_time(df: DataFrame, source: str = EVENT_TIME, out: str = EVENT_TS
     return df.withColumn(out, parse_event_time(source))
 
 
-def valid_events(df: DataFrame, observation: Observation | None = None) -> DataFrame:
-    """Distinct transactions with a valid event time and clean amounts, parsed time in ``_event_ts``.
-
-    With an ``observation``, the action that runs the frame also reports ``distinct`` and
-    ``dropped`` (rows without a valid time).
-    """
+def valid_events(df: DataFrame) -> DataFrame:
+    """Distinct transactions with a valid event time and clean amounts, parsed time in ``_event_ts``."""
     parsed = clean_amounts(with_event_time(distinct_transactions(df)))
-    if observation is not None:
-        parsed = parsed.observe(observation, F.count(F.lit(1)).alias("distinct"),
-                                F.count_if(F.col(EVENT_TS).isNull()).alias("dropped"))
     return parsed.where(F.col(EVENT_TS).isNotNull())
 
 
+def invalid_time_count(df: DataFrame) -> int:
+    """Distinct transactions that the event-time rule drops."""
+    return distinct_transactions(df).where(parse_event_time(EVENT_TIME).isNull()).count()
+
+
 def with_reasons(df: DataFrame, has_target: bool = True) -> DataFrame:
     """Add the array of failed rule codes, in rule order, and the parsed time."""
     df = with_event_time(df)
@@ -97,17 +95,19 @@ def upsert_by_key(spark: SparkSession, rows: DataFrame, table: str, key: str) ->
     if _path_exists(spark, table):
         existing = spark.read.parquet(table).select(key)
         rows = rows.join(existing, key, "left_anti")
-    obs = Observation("upsert")
-    rows = rows.observe(obs, F.count(F.lit(1)).alias("inserted"))
-    rows.write.mode("append").parquet(table)
-    return int(obs.get.get("inserted", 0) or 0)
+    rows = rows.persist()
+    try:
+        inserted = rows.count()
+        rows.write.mode("append").parquet(table)
+    finally:
+        rows.unpersist()
+    return inserted
 
 
 def load_transactions(spark: SparkSession, raw: DataFrame, table: str, quarantine: str,
                       has_target: bool = True) -> LoadReport:
     """Validate raw rows, upsert valid ones into ``table`` and invalid ones into ``quarantine``."""
-    read_obs = Observation("read")
-    raw = raw.observe(read_obs, F.count(F.lit(1)).alias("read"))
+    read = raw.count()
     checked = with_reasons(clean_amounts(distinct_transactions(raw)), has_target)
     checked = checked.persist()
     try:
@@ -118,7 +118,6 @@ def load_transactions(spark: SparkSession, raw: DataFrame, table: str, quarantin
         n_rejected = checked.where(F.size(REASONS) > 0).count()
         inserted = upsert_by_key(spark, clean, table, TRANSACTION_ID)
         upsert_by_key(spark, rejected, quarantine, TRANSACTION_ID)
-        read = int(read_obs.get.get("read", 0) or 0)
     finally:
         checked.unpersist()
     return LoadReport(read, kept, n_rejected, inserted)

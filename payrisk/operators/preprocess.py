@@ -30,14 +30,13 @@ def with_calendar(df: DataFrame, ts: str = EVENT_TS) -> DataFrame:
     return df.withColumns(calendar_parts(F.col(ts)))
 
 
-def model_ready_base(raw: DataFrame, aggregates: DataFrame | None = None,
-                     observation=None) -> DataFrame:
+def model_ready_base(raw: DataFrame, aggregates: DataFrame | None = None) -> DataFrame:
     """Distinct transactions with a valid time, calendar parts and account aggregates.
 
     Without ``aggregates`` the account aggregates are computed over these same rows;
     with a stored table they are looked up in it, and unknown accounts get nulls.
     """
-    kept = with_calendar(valid_events(raw, observation))
+    kept = with_calendar(valid_events(raw))
     if aggregates is None:
         return account_features(kept, ACCOUNT_ID)
     return attach_account_aggregates(kept, aggregates, ACCOUNT_ID)

@@ -9,14 +9,15 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payrisk.functions.columns import holdout_flag
 from payrisk.operators import aggregates as agg
 from payrisk.operators import encoders as enc
 from payrisk.operators.cleaning import (EVENT_TS, clean_amounts, distinct_transactions,
-                                        load_transactions, valid_events, validated)
+                                        invalid_time_count, load_transactions, valid_events,
+                                        validated)
 from payrisk.operators.preprocess import (Preprocessor, fit_preprocessor, model_ready_base,
                                           with_calendar)
 from payrisk.schema import (CALENDAR_COLUMNS, CATEGORICAL_COLUMNS, DUMMY_COLUMNS,
@@ -56,7 +57,9 @@ def rejected_transactions_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def datetime_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calendar parts of the UTC event time; rows without a valid time are dropped and counted."""
-    parsed = with_calendar(valid_events(transactions(spark, data_dir)))
+    raw = transactions(spark, data_dir)
+    log.info("datetime_features: %d rows dropped for invalid time", invalid_time_count(raw))
+    parsed = with_calendar(valid_events(raw))
     return parsed.select(TRANSACTION_ID, *CALENDAR_COLUMNS)
 
 
@@ -163,7 +166,9 @@ def column_preprocessor_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preprocess_fit(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Preprocessor, str]:
     """Fit the model-ready preprocessing on history; returns (base rows, fit, saved path)."""
-    base = cut_lineage(model_ready_base(transactions(spark, data_dir)))
+    raw = transactions(spark, data_dir)
+    base = cut_lineage(model_ready_base(raw))
+    log.info("preprocess: %d rows dropped for invalid time", invalid_time_count(raw))
     fitted = fit_preprocessor(base)
     path = work_path(spark, "preprocessor", fresh_path(spark, "fit").rsplit("/", 1)[-1])
     fitted.save(spark, path)
