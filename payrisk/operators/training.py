@@ -34,7 +34,7 @@ def logistic_estimator(n_train: int, label: str, max_iter: int = 1000) -> Logist
     """
     return LogisticRegression(featuresCol=FEATURES_VEC, labelCol=label, maxIter=max_iter,
                               regParam=1.0 / max(n_train, 1), elasticNetParam=0.0,
-                              standardization=False, fitIntercept=True, tol=1e-9)
+                              standardization=False, fitIntercept=True, tol=1e-6)
 
 
 def forest_estimator(label: str, trees: int = 100, seed: int | None = 42,
@@ -47,7 +47,8 @@ def forest_estimator(label: str, trees: int = 100, seed: int | None = 42,
     """
     rf = RandomForestClassifier(featuresCol=FEATURES_VEC, labelCol=label, numTrees=trees,
                                 featureSubsetStrategy="sqrt", impurity="gini", bootstrap=True,
-                                maxDepth=depth, maxBins=32, subsamplingRate=1.0)
+                                maxDepth=depth, maxBins=32, subsamplingRate=1.0,
+                                maxMemoryInMB=1024, cacheNodeIds=True)
     if weight_col:
         rf = rf.setWeightCol(weight_col)
     return rf.setSeed(seed) if seed is not None else rf
@@ -83,10 +84,56 @@ def model_metrics(scored: DataFrame, label: str, model_name: str) -> DataFrame:
     return counts.select(F.lit(model_name).alias("model"), "tp", "fp", "fn", "tn", *metric_columns())
 
 
-def coefficients(model: PipelineModel, features: list[str]):
+def coefficients(model: PipelineModel, features: list[str], weights=None):
+    """(feature, coefficient) rows and the intercept, from the model or refined ``weights``."""
     lr = model.stages[-1]
-    rows = [(f, float(w)) for f, w in zip(features, lr.coefficients.toArray())]
-    return rows + [("(intercept)", float(lr.intercept))]
+    w, b = weights if weights is not None else (lr.coefficients.toArray(), lr.intercept)
+    rows = [(f, float(v)) for f, v in zip(features, w)]
+    return rows + [("(intercept)", float(b))]
+
+
+def newton_refine(train: DataFrame, columns: list[str], label: str, model: PipelineModel,
+                  steps: int = 4):
+    """Newton steps on sum(log-loss) + ||w||^2 / 2 from the fitted model's solution.
+
+    Each step is one distributed pass: every Arrow batch adds its gradient and
+    Hessian terms with NumPy, the (p+1)^2 partial sums are reduced with a group-by on
+    their position, and only that small system reaches the driver.  From a
+    near-optimal start the steps converge quadratically to the unique optimum.
+    """
+    import numpy as np
+    import pandas as pd
+    lr = model.stages[-1]
+    w = np.array(lr.coefficients.toArray(), dtype=float)
+    b = float(lr.intercept)
+    k = len(columns)
+    data = train.select(*[F.col(c).cast("double") for c in columns], F.col(label).cast("double").alias("_y"))
+    for _ in range(steps):
+        wb, bb = w.copy(), b
+
+        def partial(batches, wb=wb, bb=bb):
+            for pdf in batches:
+                x = pdf[columns].to_numpy(dtype=float)
+                y = pdf["_y"].to_numpy(dtype=float)
+                p = 1.0 / (1.0 + np.exp(-(x @ wb + bb)))
+                x1 = np.hstack([x, np.ones((len(x), 1))])
+                g = x1.T @ (p - y)
+                h = (x1 * (p * (1.0 - p))[:, None]).T @ x1
+                vals = np.concatenate([g, h.ravel()])
+                yield pd.DataFrame({"i": np.arange(len(vals), dtype=np.int32), "s": vals})
+
+        sums = (data.mapInPandas(partial, "i int, s double").groupBy("i")
+                .agg(F.sum("s").alias("s")).collect())
+        vec = np.zeros((k + 1) + (k + 1) ** 2)
+        for r in sums:
+            vec[r["i"]] = r["s"]
+        g, h = vec[:k + 1].copy(), vec[k + 1:].reshape(k + 1, k + 1).copy()
+        g[:k] += w
+        h[np.arange(k), np.arange(k)] += 1.0
+        scale = 1.0 / np.sqrt(np.maximum(np.diag(h), 1e-300))
+        step = scale * np.linalg.solve(h * scale[:, None] * scale[None, :], g * scale)
+        w, b = w - step[:k], b - step[k]
+    return w, b
 
 
 # ------------------------------------------------------------------ experiment records
