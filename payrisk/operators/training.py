@@ -23,7 +23,7 @@ from payrisk.schema import TRANSACTION_ID
 FEATURES_VEC = "_features"
 CLASS_WEIGHT = "_class_weight"
 # Trees of the forest grow to this depth at most (MLlib allows up to 30).
-FOREST_DEPTH = 10
+FOREST_DEPTH = 8
 
 
 def logistic_estimator(n_train: int, label: str, max_iter: int = 1000) -> LogisticRegression:
@@ -47,8 +47,7 @@ def forest_estimator(label: str, trees: int = 100, seed: int | None = 42,
     """
     rf = RandomForestClassifier(featuresCol=FEATURES_VEC, labelCol=label, numTrees=trees,
                                 featureSubsetStrategy="sqrt", impurity="gini", bootstrap=True,
-                                maxDepth=depth, maxBins=32, subsamplingRate=1.0,
-                                maxMemoryInMB=1024, cacheNodeIds=True)
+                                maxDepth=depth, maxBins=32, subsamplingRate=1.0)
     if weight_col:
         rf = rf.setWeightCol(weight_col)
     return rf.setSeed(seed) if seed is not None else rf
