@@ -141,12 +141,17 @@ METRIC_NAMES = ["accuracy", "precision", "recall", "f1_score", "roc_auc"]
 
 
 def run_records(metrics: DataFrame, experiment: str, run_id: str | None = None) -> DataFrame:
-    """Long rows (experiment, run_id, model, metric, value): a parameter row and five metrics."""
+    """Long rows (experiment, run_id, model, metric, value): a parameter row and five metrics.
+
+    Every model row of ``metrics`` is its own run: the run id is a fresh id followed by
+    the model name, so (run_id, metric) stays a key of the experiment table.
+    """
     run_id = run_id or uuid.uuid4().hex
     entries = [F.struct(F.lit("model_param").alias("metric"), F.lit(None).cast("double").alias("value"))]
     entries += [F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value"))
                 for m in METRIC_NAMES]
-    return metrics.select(F.lit(experiment).alias("experiment"), F.lit(run_id).alias("run_id"),
+    return metrics.select(F.lit(experiment).alias("experiment"),
+                          F.concat(F.lit(run_id + "-"), F.col("model")).alias("run_id"),
                           "model", F.explode(F.array(*entries)).alias("e")).select(
         "experiment", "run_id", "model", "e.metric", "e.value")
 
