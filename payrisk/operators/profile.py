@@ -156,45 +156,59 @@ def kde(df: DataFrame, cols: list[str], points: int = 200, extend: float = 0.0,
         group_col: str | None = None) -> DataFrame:
     """Gaussian kernel density on an even grid, bandwidth h = s * n^(-1/5).
 
-    The grid spans min - extend*h to max + extend*h.  Duplicate values are first
-    counted once with a weight (a distributed group-by, materialised); then one
-    aggregate per (column, group) sums every distinct value's kernel at all grid
-    points as ``points`` running sums, so only the grid densities reach the driver.
+    The grid spans min - extend*h to max + extend*h.  Duplicate values are
+    counted once with a weight, then every distinct value adds its kernel at each
+    grid point through a bounded explode and a partial aggregate.
     """
     g = [group_col] if group_col else []
     long = df.select(*g, F.explode(F.array(*[F.struct(F.lit(c).alias("column"),
                                                       F.col(c).cast("double").alias("v"))
                                              for c in cols])).alias("e"))
     long = long.select(*g, "e.column", "e.v").where(F.col("v").isNotNull())
-    weighted = cut_lineage(long.groupBy("column", *g, "v").agg(F.count(F.lit(1)).alias("w")))
-    stats = weighted.groupBy("column", *g).agg(
-        F.sum("w").alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi"),
-        F.sum(F.col("w") * F.col("v")).alias("s1")).collect()
-    spark = df.sparkSession
-    rows = []
-    for r in sorted(stats, key=lambda r: (r["column"], r[group_col] if g else 0)):
-        n = int(r["n"])
-        cond = F.col("column") == F.lit(r["column"])
-        if g:
-            cond = cond & (F.col(group_col) == F.lit(r[group_col]))
-        part = weighted.where(cond)
-        mean = r["s1"] / n
-        sq = part.agg(F.sum(F.col("w") * (F.col("v") - F.lit(mean)) ** 2).alias("m2")).first()["m2"]
-        if n < 2 or not sq or sq <= 0:
+    stats = long.groupBy("column", *g).agg(F.count("v").alias("n"), F.stddev_samp("v").alias("s"),
+                                           F.min("v").alias("lo"), F.max("v").alias("hi")).collect()
+    params = []
+    for r in stats:
+        n, s = int(r["n"]), r["s"]
+        if n < 2 or s is None or s == 0 or math.isnan(s):
             continue
-        s = math.sqrt(sq / (n - 1))
         h = s * n ** (-0.2)
         lo, hi = r["lo"] - extend * h, r["hi"] + extend * h
-        xs = [lo + i * (hi - lo) / (points - 1) for i in range(points)]
-        sums = part.agg(*[F.sum(F.col("w") * F.exp(F.lit(-0.5) * ((F.lit(x) - F.col("v")) / F.lit(h)) ** 2))
-                          .alias(f"k{i}") for i, x in enumerate(xs)]).first()
-        norm = n * h * SQRT_2PI
-        for i, x in enumerate(xs):
-            dens = float(sums[f"k{i}"]) / norm
-            rows.append((r["column"], int(r[group_col]), i, x, dens) if g else (r["column"], i, x, dens))
+        params.append((r["column"], None if not g else r[group_col], n, h, lo, hi))
+    spark = df.sparkSession
     fields = "column string, class int, point int, x double, density double" if g else \
         "column string, point int, x double, density double"
-    return spark.createDataFrame(rows, fields)
+    if not params:
+        return spark.createDataFrame([], fields)
+    # One row per (column, group) with its bandwidth and grid; bounded by the number of groups.
+    pschema = T.StructType([T.StructField("column", T.StringType()),
+                            T.StructField("_g", T.StringType()),
+                            T.StructField("n", T.LongType()), T.StructField("h", T.DoubleType()),
+                            T.StructField("glo", T.DoubleType()), T.StructField("ghi", T.DoubleType())])
+    pdf = spark.createDataFrame([(p[0], None if p[1] is None else str(p[1]), *p[2:]) for p in params],
+                                pschema)
+    weighted = long.groupBy("column", *g, "v").agg(F.count(F.lit(1)).alias("w"))
+    if g:
+        weighted = weighted.withColumn("_g", F.col(group_col).cast("string"))
+    else:
+        weighted = weighted.withColumn("_g", F.lit(None).cast("string"))
+    joined = weighted.join(F.broadcast(pdf), [weighted["column"] == pdf["column"],
+                                              weighted["_g"].eqNullSafe(pdf["_g"])]).drop(pdf["column"]).drop(pdf["_g"])
+    step = (F.col("ghi") - F.col("glo")) / F.lit(points - 1)
+    grid = F.transform(F.sequence(F.lit(0), F.lit(points - 1)),
+                       lambda i: F.struct(i.alias("point"), (F.col("glo") + i * step).alias("x")))
+    contrib = joined.select("column", "_g", "h", "w", "v", F.explode(grid).alias("p")).select(
+        "column", "_g", F.col("p.point").alias("point"),
+        (F.col("w") * F.exp(F.lit(-0.5) * ((F.col("p.x") - F.col("v")) / F.col("h")) ** 2)).alias("k"))
+    dens = contrib.groupBy("column", "_g", "point").agg(F.sum("k").alias("ksum"))
+    # Grid positions and normalisers come back from the small parameter table.
+    grid_params = pdf.select(F.col("column").alias("_pc"), F.col("_g").alias("_pg"), "n", "h", "glo", "ghi")
+    dens = dens.join(F.broadcast(grid_params),
+                     (F.col("column") == F.col("_pc")) & F.col("_g").eqNullSafe(F.col("_pg"))).drop("_pc", "_pg")
+    dens = dens.select("column", F.col("_g").cast("int").alias("class"), F.col("point").cast("int"),
+                       (F.col("glo") + F.col("point") * ((F.col("ghi") - F.col("glo")) / F.lit(points - 1))).alias("x"),
+                       (F.col("ksum") / (F.col("n") * F.col("h") * F.lit(SQRT_2PI))).alias("density"))
+    return dens if g else dens.drop("class")
 
 
 def quartiles_by_target(df: DataFrame, cols: list[str], target: str = TARGET) -> DataFrame:
