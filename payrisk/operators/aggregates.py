@@ -66,9 +66,10 @@ def account_features(df: DataFrame, key: str = ACCOUNT_ID,
     return attach_account_aggregates(df, account_aggregates(df, key, cols, fill_std), key)
 
 
-def snapshot_instant(df: DataFrame, ts: str = EVENT_TS):
-    """Latest event time plus 24 hours, over every row (null customers included)."""
-    return df.agg((F.max(ts) + F.expr("INTERVAL 24 HOURS")).alias("snapshot")).first()["snapshot"]
+def snapshot_instant(df: DataFrame, ts: str = EVENT_TS) -> int | None:
+    """Latest event time plus 24 hours, over every row (null customers included), in epoch
+    microseconds, so no time-zone conversion happens on the way through the driver."""
+    return df.agg(F.unix_micros(F.max(ts) + F.expr("INTERVAL 24 HOURS")).alias("snapshot")).first()["snapshot"]
 
 
 def rfm(df: DataFrame, ts: str = EVENT_TS, customer: str = CUSTOMER_ID,
@@ -79,7 +80,7 @@ def rfm(df: DataFrame, ts: str = EVENT_TS, customer: str = CUSTOMER_ID,
     """
     if snapshot is None:
         snapshot = snapshot_instant(df, ts)
-    snap = F.lit(snapshot).cast("timestamp")
+    snap = F.timestamp_micros(F.lit(snapshot))
     return (df.where(F.col(customer).isNotNull())
             .groupBy(customer)
             .agg(F.max(ts).alias("_last"), F.count(txn_id).alias("Frequency"),
