@@ -114,8 +114,9 @@ def load_transactions(spark: SparkSession, raw: DataFrame, table: str, quarantin
         clean = checked.where(F.size(REASONS) == 0).select(*clean_columns(has_target))
         rejected = checked.where(F.size(REASONS) > 0).select(
             TRANSACTION_ID, F.col(EVENT_TIME).alias("raw_time"), F.col(REASONS).alias("reasons"))
-        kept = checked.where(F.size(REASONS) == 0).count()
-        n_rejected = checked.where(F.size(REASONS) > 0).count()
+        counts = checked.agg(F.count_if(F.size(REASONS) == 0).alias("kept"),
+                             F.count_if(F.size(REASONS) > 0).alias("rejected")).first()
+        kept, n_rejected = int(counts["kept"]), int(counts["rejected"])
         inserted = upsert_by_key(spark, clean, table, TRANSACTION_ID)
         upsert_by_key(spark, rejected, quarantine, TRANSACTION_ID)
     finally:

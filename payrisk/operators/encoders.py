@@ -22,6 +22,10 @@ WOE_EPSILON = 1e-6
 MAX_LEVELS = 100_000
 
 
+class VocabularyTooLarge(ValueError):
+    """A category vocabulary exceeds ``MAX_LEVELS`` and must stay distributed."""
+
+
 def save_json(spark: SparkSession, obj: dict, path: str) -> None:
     """Write a small JSON document through Spark, so any shared file system works."""
     spark.createDataFrame([(json.dumps(obj),)], "doc string").coalesce(1).write.mode(
@@ -99,7 +103,7 @@ class CategoryStats:
         grouped = category_counts(df, cols, target)
         rows = grouped.limit(MAX_LEVELS + 1).collect()
         if len(rows) > MAX_LEVELS:
-            raise ValueError("category vocabulary too large to collect; use the distributed WoE table")
+            raise VocabularyTooLarge("category vocabulary too large to collect; use the distributed WoE table")
         stats = CategoryStats({c: {} for c in cols}, {c: (0, 0, 0) for c in cols})
         for r in rows:
             g = r["good_count"] if target else 0

@@ -99,9 +99,20 @@ def _fit_woe_maps(df: DataFrame) -> tuple[dict, float]:
 
 
 def woe_encode_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pending transactions with categories replaced by WoE fitted on history."""
-    maps, fallback = _fit_woe_maps(distinct_clean(spark, data_dir))
+    """Pending transactions with categories replaced by WoE fitted on history.
+
+    Small vocabularies become literal maps in one projection; a vocabulary too large
+    to collect is joined from the distributed WoE table instead.
+    """
+    history = distinct_clean(spark, data_dir)
     pending = distinct_transactions(read_table(spark, data_dir, "pending_transactions"))
+    try:
+        maps, fallback = _fit_woe_maps(history)
+    except enc.VocabularyTooLarge:
+        table = enc.woe_table(history, CATEGORICAL_COLUMNS)
+        return enc.woe_encode_join(pending.select(TRANSACTION_ID, *CATEGORICAL_COLUMNS), table,
+                                   CATEGORICAL_COLUMNS).select(
+            TRANSACTION_ID, *[F.col(c).cast("double").alias(c) for c in CATEGORICAL_COLUMNS])
     return pending.select(TRANSACTION_ID,
                           *[enc.map_lookup(c, maps[c], fallback) for c in CATEGORICAL_COLUMNS])
 

@@ -1,0 +1,17 @@
+"""The literal-map and the join form of the WoE lookup give the same values."""
+
+import math
+
+import payrisk.operators.encoders as enc
+from payrisk.plans import features
+from tests.helpers import sf_dir
+
+
+def test_join_fallback_matches_map(spark, monkeypatch):
+    folder = sf_dir("sf0.01")
+    a = features.woe_encode_job(spark, folder).orderBy("TransactionId").collect()
+    monkeypatch.setattr(enc, "MAX_LEVELS", 3)
+    b = features.woe_encode_job(spark, folder).orderBy("TransactionId").collect()
+    assert len(a) == len(b)
+    for r1, r2 in zip(a, b):
+        assert all(math.isclose(x, y, rel_tol=1e-12) for x, y in zip(r1, r2))
