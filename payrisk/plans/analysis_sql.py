@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the preprocessing, training-input, metric and
+"""Expected-result SQL (DuckDB dialect) for the preprocessing, training-input, metric and
 analyst jobs."""
 
 from payrisk.plans.features_sql import (ACCOUNT_AGGREGATES_BODY, DISTINCT_TRANSACTIONS,

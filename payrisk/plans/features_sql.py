@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the feature jobs return.
+"""Expected-result SQL (DuckDB dialect) stating what the feature jobs return.
 
 Each constant runs over views named after the workload's tables.  The shared
 fragments below deduplicate transactions, null NaN amounts and parse the event time.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the reproducible clustering and the labels built on it.
+"""Expected-result SQL (DuckDB dialect) for the reproducible clustering and the labels built on it.
 
 The twenty assign-and-average rounds are unrolled into one CTE per round.
 """

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the profiling jobs return."""
+"""Expected-result SQL (DuckDB dialect) stating what the profiling jobs return."""
 
 from payrisk.plans.features_sql import DISTINCT_TRANSACTIONS
 

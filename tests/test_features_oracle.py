@@ -1,4 +1,4 @@
-"""Feature jobs against their reference SQL over the sf0.01 tables."""
+"""Feature jobs against their expected-result SQL over the sf0.01 tables."""
 
 import pytest
 
@@ -27,6 +27,6 @@ CASES = [
 
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,job,query,key", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, sf, name, job, query, key):
+def test_matches_expected_sql(spark, sf, name, job, query, key):
     folder = sf_dir(sf)
     assert_same(job(spark, folder), duck(folder), query, key)
