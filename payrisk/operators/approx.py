@@ -86,10 +86,10 @@ def binned_kde(df: DataFrame, col: str, points: int = 200, bins: int = 10000) ->
     centres = (df.where(v.isNotNull()).groupBy(idx.alias("b")).agg(F.count(F.lit(1)).alias("wt"))
                .select((F.lit(lo) + (F.col("b") + 0.5) * F.lit(w)).alias("c"), "wt"))
     step = (hi - lo) / (points - 1)
-    grid = F.transform(F.sequence(F.lit(0), F.lit(points - 1)),
-                       lambda i: F.struct(i.alias("point"), (F.lit(lo) + i * F.lit(step)).alias("x")))
-    contrib = centres.select("c", "wt", F.explode(grid).alias("p")).select(
-        F.col("p.point").alias("point"), F.col("p.x").alias("x"),
-        (F.col("wt") * F.exp(F.lit(-0.5) * ((F.col("p.x") - F.col("c")) / F.lit(h)) ** 2)).alias("k"))
+    contrib = centres.select("c", "wt", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
+    contrib = contrib.select(
+        "point", (F.lit(lo) + F.col("point") * F.lit(step)).alias("x"),
+        (F.col("wt") * F.exp(F.lit(-0.5) * (((F.lit(lo) + F.col("point") * F.lit(step)) - F.col("c"))
+                                           / F.lit(h)) ** 2)).alias("k"))
     return contrib.groupBy("point", "x").agg(F.sum("k").alias("ks")).select(
         F.col("point").cast("int"), "x", (F.col("ks") / F.lit(n * h * SQRT_2PI)).alias("density"))

@@ -45,11 +45,21 @@ def invalid_time_count(df: DataFrame) -> int:
 def with_reasons(df: DataFrame, has_target: bool = True) -> DataFrame:
     """Add the array of failed rule codes, in rule order, and the parsed time."""
     df = with_event_time(df)
-    checks = [F.when(F.col(EVENT_TS).isNull(), F.lit(REASON_BAD_TIME))]
+    checks = [(F.col(EVENT_TS).isNull(), REASON_BAD_TIME)]
     if has_target:
-        checks.append(F.when(F.col(TARGET).isNull() | ~F.col(TARGET).isin(0, 1),
-                             F.lit(REASON_BAD_TARGET)))
-    return df.withColumn(REASONS, F.filter(F.array(*checks), lambda x: x.isNotNull()))
+        checks.append((F.col(TARGET).isNull() | ~F.col(TARGET).isin(0, 1), REASON_BAD_TARGET))
+    return df.withColumn(REASONS, codes_where(checks))
+
+
+def codes_where(checks: list[tuple]) -> "F.Column":
+    """Array of the codes whose condition holds, in the given order.
+
+    Built from concatenated one-element arrays rather than a lambda filter, so it
+    stays inside generated code.
+    """
+    empty = F.array().cast("array<string>")
+    parts = [F.when(cond, F.array(F.lit(code))).otherwise(empty) for cond, code in checks]
+    return F.concat(*parts) if len(parts) > 1 else parts[0]
 
 
 def clean_columns(has_target: bool = True) -> list:

@@ -195,18 +195,16 @@ def kde(df: DataFrame, cols: list[str], points: int = 200, extend: float = 0.0,
     joined = weighted.join(F.broadcast(pdf), [weighted["column"] == pdf["column"],
                                               weighted["_g"].eqNullSafe(pdf["_g"])]).drop(pdf["column"]).drop(pdf["_g"])
     step = (F.col("ghi") - F.col("glo")) / F.lit(points - 1)
-    grid = F.transform(F.sequence(F.lit(0), F.lit(points - 1)),
-                       lambda i: F.struct(i.alias("point"), (F.col("glo") + i * step).alias("x")))
-    contrib = joined.select("column", "_g", "h", "w", "v", F.explode(grid).alias("p")).select(
-        "column", "_g", F.col("p.point").alias("point"),
-        (F.col("w") * F.exp(F.lit(-0.5) * ((F.col("p.x") - F.col("v")) / F.col("h")) ** 2)).alias("k"))
-    dens = contrib.groupBy("column", "_g", "point").agg(F.sum("k").alias("ksum"))
-    # Grid positions and normalisers come back from the small parameter table.
-    grid_params = pdf.select(F.col("column").alias("_pc"), F.col("_g").alias("_pg"), "n", "h", "glo", "ghi")
-    dens = dens.join(F.broadcast(grid_params),
-                     (F.col("column") == F.col("_pc")) & F.col("_g").eqNullSafe(F.col("_pg"))).drop("_pc", "_pg")
+    # A plain explode of grid indices keeps the kernel inside generated code.
+    contrib = joined.select("column", "_g", "n", "h", "glo", "ghi", "w", "v",
+                            F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
+    contrib = contrib.select(
+        "column", "_g", "n", "h", "glo", "ghi", "point",
+        (F.col("w") * F.exp(F.lit(-0.5) * (((F.col("glo") + F.col("point") * step) - F.col("v"))
+                                          / F.col("h")) ** 2)).alias("k"))
+    dens = contrib.groupBy("column", "_g", "point", "n", "h", "glo", "ghi").agg(F.sum("k").alias("ksum"))
     dens = dens.select("column", F.col("_g").cast("int").alias("class"), F.col("point").cast("int"),
-                       (F.col("glo") + F.col("point") * ((F.col("ghi") - F.col("glo")) / F.lit(points - 1))).alias("x"),
+                       (F.col("glo") + F.col("point") * step).alias("x"),
                        (F.col("ksum") / (F.col("n") * F.col("h") * F.lit(SQRT_2PI))).alias("density"))
     return dens if g else dens.drop("class")
 
