@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from payrisk.functions.columns import nan_to_null, parse_event_time
 from payrisk.schema import EVENT_TIME, TARGET, TRANSACTION_ID, TRANSACTION_FIELDS
+from payrisk.session import path_exists
 
 EVENT_TS = "_event_ts"
 REASONS = "_reasons"
@@ -89,20 +90,13 @@ class LoadReport:
     rows_inserted: int
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def upsert_by_key(spark: SparkSession, rows: DataFrame, table: str, key: str) -> int:
     """Insert rows whose key is not yet in the Parquet table at ``table``; return rows inserted.
 
     Rows of one key are identical copies, so an existing key needs no update and a
     rerun over the same or overlapping input inserts nothing.
     """
-    if _path_exists(spark, table):
+    if path_exists(spark, table):
         existing = spark.read.parquet(table).select(key)
         rows = rows.join(existing, key, "left_anti")
     rows = rows.persist()

@@ -21,9 +21,8 @@ from payrisk.operators.cleaning import EVENT_TS, valid_events
 from payrisk.operators.encoders import (CategoryStats, FittedJSON, fit_medians, fit_moments,
                                         impute_columns, map_lookup, one_hot_columns, scale_expr,
                                         woe_maps)
-from payrisk.schema import (ACCOUNT_ID, AGGREGATE_COLUMNS, CALENDAR_COLUMNS, CUSTOMER_ID,
-                            MODEL_NUMERIC_FEATURES, ONE_HOT_COLUMNS, TARGET, TRANSACTION_ID,
-                            WOE_COLUMNS)
+from payrisk.schema import (ACCOUNT_ID, MODEL_NUMERIC_FEATURES, ONE_HOT_COLUMNS, TARGET,
+                            TRANSACTION_ID, WOE_COLUMNS)
 
 
 def with_calendar(df: DataFrame, ts: str = EVENT_TS) -> DataFrame:
@@ -107,8 +106,3 @@ def preprocess(raw: DataFrame) -> tuple[DataFrame, Preprocessor, DataFrame]:
     fitted = fit_preprocessor(base)
     return fitted.transform(base), fitted, base
 
-
-FEATURE_PASSTHROUGH = [TRANSACTION_ID, TARGET]
-LABEL_PASSTHROUGH = [TRANSACTION_ID, TARGET, CUSTOMER_ID]
-__all__ = ["Preprocessor", "fit_preprocessor", "model_ready_base", "preprocess",
-           "AGGREGATE_COLUMNS", "CALENDAR_COLUMNS"]

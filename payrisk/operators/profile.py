@@ -17,7 +17,6 @@ from pyspark.sql import types as T
 from payrisk.functions.columns import round_half_even
 from payrisk.operators.encoders import category_counts
 from payrisk.operators.quantiles import exact_quantiles
-from payrisk.session import cut_lineage
 from payrisk.schema import EVENT_TIME, ID_COLUMNS, TARGET, TRANSACTION_ID
 
 QUARTILES = [0.25, 0.5, 0.75]

@@ -3,8 +3,6 @@ incremental account table."""
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -92,5 +90,3 @@ def upsert_account_aggregates_job(spark: SparkSession, data_dir: str) -> DataFra
     store.upsert(pending)
     return store.table()
 
-
-__all__ = ["math"]

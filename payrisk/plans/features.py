@@ -15,14 +15,13 @@ from pyspark.sql import functions as F
 from payrisk.functions.columns import holdout_flag
 from payrisk.operators import aggregates as agg
 from payrisk.operators import encoders as enc
-from payrisk.operators.cleaning import (EVENT_TS, clean_amounts, distinct_transactions,
+from payrisk.operators.cleaning import (clean_amounts, distinct_transactions,
                                         invalid_time_count, load_transactions, valid_events,
                                         validated)
 from payrisk.operators.preprocess import (Preprocessor, fit_preprocessor, model_ready_base,
                                           with_calendar)
 from payrisk.schema import (CALENDAR_COLUMNS, CATEGORICAL_COLUMNS, DUMMY_COLUMNS,
-                            MODEL_NUMERIC_FEATURES, NUMERIC_COLUMNS, TARGET, TRAINING_NUMERIC,
-                            TRANSACTION_ID)
+                            NUMERIC_COLUMNS, TARGET, TRAINING_NUMERIC, TRANSACTION_ID)
 from payrisk.session import cut_lineage, fresh_path, work_path
 from payrisk.sources.tables import read_table
 
@@ -235,5 +234,3 @@ def train_test_split_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return (transactions(spark, data_dir).select(TRANSACTION_ID).distinct()
             .select(TRANSACTION_ID, holdout_flag(TRANSACTION_ID).alias("is_test")))
 
-
-__all__ = [n for n in dir() if n.endswith("_job")] + ["MODEL_NUMERIC_FEATURES"]

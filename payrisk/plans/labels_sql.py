@@ -3,7 +3,7 @@
 The twenty assign-and-average rounds are unrolled into one CTE per round.
 """
 
-from payrisk.plans.features_sql import DISTINCT_TRANSACTIONS, RFM_BODY, VALID_EVENTS
+from payrisk.plans.features_sql import RFM_BODY, VALID_EVENTS
 
 ROUNDS = 20
 
@@ -69,5 +69,3 @@ hist AS (SELECT CustomerId, count(DISTINCT AccountId) AS accounts,
 SELECT c.CustomerId, c.Recency, c.Frequency, c.Monetary, coalesce(h.accounts, 0) AS accounts,
        coalesce(h.frauds, 0) AS frauds, coalesce(h.fraud_value, 0) AS fraud_value, c.Cluster, f.is_high_risk
 FROM clusters c LEFT JOIN hist h ON c.CustomerId = h.CustomerId JOIN flags f ON c.CustomerId = f.CustomerId"""
-
-__all__ = ["DISTINCT_TRANSACTIONS"]
