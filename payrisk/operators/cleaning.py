@@ -108,19 +108,29 @@ def upsert_by_key(spark: SparkSession, rows: DataFrame, table: str, key: str) ->
     return inserted
 
 
+def distinct_with_copies(df: DataFrame, key: str = TRANSACTION_ID) -> DataFrame:
+    """One row per key plus ``_copies``, the number of stored rows that carried it."""
+    others = [c for c in df.columns if c != key]
+    return df.groupBy(key).agg(F.count(F.lit(1)).alias("_copies"),
+                               *[F.first(c).alias(c) for c in others]).select(*df.columns, "_copies")
+
+
 def load_transactions(spark: SparkSession, raw: DataFrame, table: str, quarantine: str,
                       has_target: bool = True) -> LoadReport:
-    """Validate raw rows, upsert valid ones into ``table`` and invalid ones into ``quarantine``."""
-    read = raw.count()
-    checked = with_reasons(clean_amounts(distinct_transactions(raw)), has_target)
+    """Validate raw rows, upsert valid ones into ``table`` and invalid ones into ``quarantine``.
+
+    Deduplication also counts the stored rows, so the report needs no extra scan.
+    """
+    checked = with_reasons(clean_amounts(distinct_with_copies(raw)), has_target)
     checked = checked.persist()
     try:
         clean = checked.where(F.size(REASONS) == 0).select(*clean_columns(has_target))
         rejected = checked.where(F.size(REASONS) > 0).select(
             TRANSACTION_ID, F.col(EVENT_TIME).alias("raw_time"), F.col(REASONS).alias("reasons"))
-        counts = checked.agg(F.count_if(F.size(REASONS) == 0).alias("kept"),
+        counts = checked.agg(F.sum("_copies").alias("read"),
+                             F.count_if(F.size(REASONS) == 0).alias("kept"),
                              F.count_if(F.size(REASONS) > 0).alias("rejected")).first()
-        kept, n_rejected = int(counts["kept"]), int(counts["rejected"])
+        read, kept, n_rejected = (int(counts[k] or 0) for k in ("read", "kept", "rejected"))
         inserted = upsert_by_key(spark, clean, table, TRANSACTION_ID)
         upsert_by_key(spark, rejected, quarantine, TRANSACTION_ID)
     finally:
