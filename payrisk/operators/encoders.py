@@ -28,8 +28,7 @@ class VocabularyTooLarge(ValueError):
 
 def save_json(spark: SparkSession, obj: dict, path: str) -> None:
     """Write a small JSON document through Spark, so any shared file system works."""
-    spark.createDataFrame([(json.dumps(obj),)], "doc string").coalesce(1).write.mode(
-        "overwrite").text(path)
+    spark.createDataFrame([(json.dumps(obj),)], "doc string").coalesce(1).write.text(path)
 
 
 def load_json(spark: SparkSession, path: str) -> dict:

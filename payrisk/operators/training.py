@@ -173,12 +173,12 @@ def save_model(spark: SparkSession, model: PipelineModel, path: str, features: l
 
     The pipeline reads feature ``i`` from the column the assembler names at position ``i``.
     """
-    model.write().overwrite().save(f"{path}/model")
+    model.write().save(f"{path}/model")
     inputs = model.stages[0].getInputCols()
     save_json(spark, {"inputs": [{"name": f, "column": c, "type": "double"}
                                  for f, c in zip(features, inputs)],
                       "outputs": [{"name": "prediction", "type": "double"}]}, f"{path}/signature")
-    examples.write.mode("overwrite").parquet(f"{path}/examples")
+    examples.write.parquet(f"{path}/examples")
 
 
 def load_model(spark: SparkSession, path: str) -> tuple[PipelineModel, list[str]]:

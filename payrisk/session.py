@@ -88,6 +88,28 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def complete_attempt(spark: SparkSession, base: str) -> str | None:
+    """The first finished attempt folder under ``base`` (one holding ``complete/_SUCCESS``)."""
+    if not path_exists(spark, base):
+        return None
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(base)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = sorted(st.getPath().getName() for st in fs.listStatus(p)
+                   if st.getPath().getName().startswith("attempt-")
+                   and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "complete/_SUCCESS")))
+    return f"{base}/{names[0]}" if names else None
+
+
+def new_attempt(base: str) -> str:
+    """A fresh attempt folder under ``base``; unfinished attempts are left alone, never removed."""
+    return f"{base}/attempt-{uuid.uuid4().hex[:12]}"
+
+
+def mark_complete(spark: SparkSession, attempt: str) -> None:
+    spark.createDataFrame([("complete",)], "marker string").coalesce(1).write.text(f"{attempt}/complete")
+
+
 def stored_path(spark: SparkSession, kind: str, source: str) -> str:
     """A stable path for objects fitted on ``source`` (a data folder), shared between jobs."""
     import hashlib
