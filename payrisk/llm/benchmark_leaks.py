@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payrisk.llm.bitmaps import bitmap_of, passes
-from payrisk.llm.shingles import distinct_shingles
+from payrisk.llm.shingles import distinct_shingles, small_batches
 from payrisk.llm.tables import read_table, stored
 
 CONTAINMENT = 0.8
@@ -24,7 +24,7 @@ CONTAINMENT = 0.8
 
 def _item_shingles(least: float):
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             hashes, offsets = distinct_shingles(batch.column("text"))
             sizes = np.diff(offsets)
             top = 2 ** np.ceil(np.log2(np.maximum(sizes, 1) + 1)) - 1  # the largest size in the item's partition
@@ -40,7 +40,7 @@ def _item_shingles(least: float):
 
 def _marks(bitmap: np.ndarray):
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             hashes, offsets = distinct_shingles(batch.column("text"))
             hit = np.flatnonzero(passes(bitmap, hashes))
             owner = np.searchsorted(offsets, hit, "right") - 1

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from payrisk.llm.bitmaps import bitmap_of, passes
 from payrisk.llm.components import connected_components
-from payrisk.llm.shingles import distinct_shingles, mix
+from payrisk.llm.shingles import distinct_shingles, mix, small_batches
 from payrisk.llm.tables import read_table, stored
 
 # Linked when 100 * intersection >= PERCENT * union.
@@ -118,7 +118,7 @@ def _set_ids(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Identity and size of each document's set, and the size class in which it uses too few parts (-1: none)."""
-    for batch in batches:
+    for batch in small_batches(batches):
         hashes, offsets = distinct_shingles(batch.column("text"))
         sizes = np.diff(offsets)
         _, owner, classes = _parts(hashes, offsets, frozenset())
@@ -133,7 +133,7 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _members(single: frozenset[int]):
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()  # equal sets of a task go out once
-        for batch in batches:
+        for batch in small_batches(batches):
             hashes, offsets = distinct_shingles(batch.column("text"))
             ids = _set_ids(hashes, offsets)
             fresh = np.array([not (i in seen or seen.add(i)) for i in ids.tolist()], bool)
@@ -172,7 +172,7 @@ def _shared_regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 def _sets(bitmap: np.ndarray):
     def give(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             batch = batch.filter(pa.array(passes(bitmap, batch.column("doc_key").to_numpy().view(np.uint64))))
             hashes, offsets = distinct_shingles(batch.column("text"))
             lists = pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(hashes.view(np.int64)))

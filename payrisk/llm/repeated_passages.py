@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from payrisk.llm.bitmaps import bitmap_of, passes
-from payrisk.llm.shingles import SHINGLE, mix, shingles
+from payrisk.llm.shingles import SHINGLE, mix, shingles, small_batches
 from payrisk.llm.tables import read_table, stored
 
 # Words of the shortest passage.
@@ -66,7 +66,7 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     width = MIN_WORDS - SHINGLE + 1
     half = (width - 1) // 2
     seen: set[int] = set()  # equal texts of a task go out once
-    for batch in batches:
+    for batch in small_batches(batches):
         hashes, offsets = shingles(batch.column("text"))
         texts = _text_keys(hashes, offsets)
         out = [[np.zeros(0, np.int64)] for _ in range(4)]
@@ -123,7 +123,7 @@ def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _sequences(bitmap: np.ndarray):
     def give(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
-        for batch in batches:
+        for batch in small_batches(batches):
             hashes, offsets = shingles(batch.column("text"))
             keys = _text_keys(hashes, offsets)
             hit = passes(bitmap, keys.view(np.uint64))
@@ -134,7 +134,7 @@ def _sequences(bitmap: np.ndarray):
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in small_batches(batches):
         hashes, offsets = shingles(batch.column("text"))
         sizes = np.diff(offsets)
         yield pa.RecordBatch.from_arrays(

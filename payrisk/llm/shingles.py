@@ -7,6 +7,8 @@ its whole sequence as the only shingle.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -22,6 +24,22 @@ PIECE_BYTES = 1 << 17
 _in_word = ~np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
 
 
+# Text bytes of a batch that one step works on; arrays of shingles are several times as large.
+BATCH_BYTES = 1 << 22
+
+
+def small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about BATCH_BYTES of text, or of one longer text."""
+    for batch in batches:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        first = 0
+        while first < len(batch):
+            before = ends[first - 1] if first else 0
+            last = max(first + 1, int(np.searchsorted(ends, before + BATCH_BYTES, "right")))
+            yield batch.slice(first, last - first)
+            first = last
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values; a bijection."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(MIX[0])
