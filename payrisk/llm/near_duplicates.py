@@ -302,6 +302,10 @@ def link_sets(documents: DataFrame, sets: DataFrame) -> DataFrame:
     members = stored(documents.select("text").mapInArrow(_members(frozenset(r[0] for r in short)), schema)
                      .repartition("region").sortWithinPartitions("region", "set_id")
                      .mapInArrow(_shared_regions, schema), "members")
+    # Close copies share many regions; regions with the same members are joined once.
+    same = (members.groupBy("region").agg(F.bit_xor(F.xxhash64("set_id")).alias("who"), F.count("*").alias("n"))
+            .groupBy("who", "n").agg(F.min("region").alias("region")))
+    members = stored(members.join(same.select("region"), "region"), "members")
     needed = stored(members.select("set_id").distinct()
                     .join(sets.groupBy("set_id").agg(F.min("doc_key").alias("doc_key")), "set_id"), "needed")
     shingled = stored(documents.select(F.xxhash64("doc_id").alias("doc_key"), "text")
