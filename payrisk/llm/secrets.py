@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from payrisk.llm.tables import read_table
+from payrisk.llm.tables import read_table, stored
 
 # kind: pattern, the group that is measured, its least length.
 STRONG = {
@@ -59,7 +59,7 @@ def find_secrets(documents: DataFrame, scope: int = SCOPE) -> DataFrame:
               .where("length is not null").distinct())
     so_far = Window.partitionBy("doc_id", "text_key", "kind").orderBy("place")
     least = F.create_map(*[F.lit(x) for k, (_, _, n) in STRONG.items() for x in (k, n)])
-    spans = (pieces.withColumn("end", F.sum(F.col("gap") + F.col("length")).over(so_far))
+    spans = (stored(pieces, "secret-pieces").withColumn("end", F.sum(F.col("gap") + F.col("length")).over(so_far))
              .withColumn("start", F.col("end") - F.col("length"))
              .where(F.col("measured") >= F.coalesce(least[F.col("kind")], F.lit(0)))
              .select("doc_id", "text_key", "kind", "start", "end", F.col("kind").isin(*STRONG).alias("strong")))
