@@ -1,8 +1,8 @@
 """Extract the main text of web pages as the best-scoring run of words and tags.
 
 A page is a sequence of words and tags.  Words score positive and tags negative, with weights
-learned from pages whose content is known; words inside menus, adverts and other side matter score
-negative too.  One linear scan finds the contiguous region with the highest sum, and the region's
+learned from pages whose content is known; menus, adverts and other side matter count nothing and
+are left out wherever they stand.  One linear scan finds the contiguous region with the highest sum, and the region's
 blocks, without the side matter in it, are the main text.
 """
 
@@ -32,7 +32,7 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 # Elements that stand inside a line; all others begin and end a block.
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "del", "dfn", "em", "font", "i", "img", "ins", "kbd",
           "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
-TOKEN = re.compile(r"<!--.*?(?:-->|$)|<!\[CDATA\[.*?(?:\]\]>|$)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|[^<]+|<", re.S)
+TOKEN = re.compile(r"<!--.*?(?:-->|$)|<!\[CDATA\[.*?(?:\]\]>|$)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|</?[a-zA-Z][^<>]*$|[^<]+|<", re.S)
 NAMED = re.compile(r"(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 # Labelled pages that the weights are learned from, the first ones by a hash of the page.
 MAX_LABELLED = 2000
@@ -48,7 +48,7 @@ def tokens(page: str) -> Iterator[tuple[str, str, bool]]:
         closing, name, attributes = match[1], (match[2] or "").lower(), match[3] or ""
         side = bool(open_tags) and open_tags[-1][1]
         if not name:
-            if not match[0].startswith(("<!", "<?")):
+            if not re.match("<[!?/a-zA-Z]", match[0]):  # a comment, or a tag that the page's end cuts off
                 yield "", match[0], side
         elif closing:
             yield name, "", side
@@ -71,7 +71,8 @@ def main_text(page: str | None, weights: dict[str, float]) -> str:
     start = first = last = 0
     parts = list(tokens(page or ""))
     for i, (tag, text, side) in enumerate(parts):
-        total += weights.get(tag, weights["other"]) if tag else len(text.split()) * weights["side words" if side else "words"]
+        if not side:
+            total += weights.get(tag, weights["other"]) if tag else len(text.split()) * weights["words"]
         if total <= 0:
             total, start = 0.0, i + 1
         elif total > best:
@@ -97,8 +98,8 @@ def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for tag, _, side in tokens(page):
                 if tag == "article":
                     inside = not inside
-                elif tag:
-                    counts[tag, inside and not side] += 1
+                elif tag and not side:
+                    counts[tag, inside] += 1
         yield pd.DataFrame([(t, i, n) for (t, i), n in counts.items()], columns=["tag", "inside", "n"])
 
 
@@ -114,7 +115,7 @@ def learn_weights(pages: DataFrame, max_labelled: int = MAX_LABELLED) -> dict[st
     counts = (labelled.mapInPandas(_count, "tag string, inside boolean, n long").groupBy("tag")
               .agg(F.sum(F.when(F.col("inside"), F.col("n"))).alias("inside"), F.sum("n").alias("n"))
               .orderBy(F.desc("n"), "tag").limit(200).collect())
-    weights = {"words": 1.0, "side words": -2.0, "other": -1.0}
+    weights = {"words": 1.0, "other": -0.5}
     for row in counts:
         outside = (row["n"] - (row["inside"] or 0) + 0.5) / (row["n"] + 1)
         weights[row["tag"]] = min(0.0, math.log(1 - outside)) if outside > 0.2 else -0.01 * outside
