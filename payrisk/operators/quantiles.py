@@ -141,18 +141,28 @@ def _narrow(base: DataFrame, group_cols: list[str], wide: list[_Target], accurac
         proposals.append((a, b))
         cond = _group_cond(group_cols, t.group) & _bracket_cond(t)
         v = F.col(t.column)
-        count_exprs.append(F.count_if(cond & (v < F.lit(a))).alias(f"b_{i}"))
-        count_exprs.append(F.count_if(cond & (v >= F.lit(a)) & (v <= F.lit(b))).alias(f"m_{i}"))
+        a, b = F.lit(a), F.lit(b)
+        count_exprs += [F.count_if(cond & part).alias(f"{name}_{i}") for name, part in (
+            ("below", v < a), ("low", v == a), ("between", (v > a) & (v < b)), ("high", (v == b) & (a < b)))]
     crow = base.agg(*count_exprs).first()
     for i, t in enumerate(wide):
-        a, b = proposals[i]
-        below = t.below + int(crow[f"b_{i}"])
-        inside = int(crow[f"m_{i}"])
-        if below <= t.rank < below + inside:
-            if a == b:
-                t.value = float(a)
-            t.lo, t.hi, t.below, t.inside = float(a), float(b), below, inside
-        # A bracket that missed its rank keeps its old bounds; the next pass retries it.
+        a, b = map(float, proposals[i])
+        # The rank is one of the two values, or lies in a part that leaves both of them out.
+        ends = {"below": (t.lo, math.nextafter(a, -math.inf)), "low": a,
+                "between": (math.nextafter(a, math.inf), math.nextafter(b, -math.inf)), "high": b}
+        left = t.inside
+        for name, where in ends.items():
+            n = int(crow[f"{name}_{i}"])
+            if t.rank < t.below + n:
+                if isinstance(where, float):
+                    t.value = where
+                else:
+                    t.lo, t.hi, t.inside = *where, n
+                break
+            t.below += n
+            left -= n
+        else:
+            t.lo, t.inside = math.nextafter(b, math.inf), left
 
 
 def _rank_in_brackets(base: DataFrame, group_cols: list[str], targets: list[_Target]) -> None:

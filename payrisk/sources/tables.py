@@ -34,13 +34,12 @@ def stream_table(spark: SparkSession, source_dir: str, name: str | None = None,
     """A file stream over Parquet files arriving in ``source_dir``.
 
     ``name`` picks the declared schema of a known table; ``file_glob`` restricts the
-    files read (default ``<name>*.parquet`` when a name is given).
+    files read.  Without it, a name reads ``<name>*.parquet``, each a file or a folder of part files.
     """
     declared = schema if schema is not None else TABLE_SCHEMAS[name]
     reader = spark.readStream.schema(declared)
-    glob = file_glob or (f"{name}*.parquet" if name else None)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(source_dir)
+    return reader.parquet(f"{source_dir}/{name}*.parquet" if name and not file_glob else source_dir)
