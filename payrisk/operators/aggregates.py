@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from payrisk.functions.columns import whole_days_between
 from payrisk.operators.cleaning import EVENT_TS
 from payrisk.schema import ACCOUNT_ID, CUSTOMER_ID, TRANSACTION_ID
+from payrisk.session import stored
 
 
 def aggregate_names(key: str = ACCOUNT_ID, cols: tuple[str, ...] = ("Amount", "Value")) -> list[str]:
@@ -48,9 +49,8 @@ def attach_account_aggregates(df: DataFrame, aggregates: DataFrame,
                               key: str = ACCOUNT_ID) -> DataFrame:
     """Left join of the aggregates onto every row; null or unknown keys get nulls.
 
-    The join is left to adaptive execution: it becomes a broadcast when the aggregate
-    side is small at run time, and a hot key on the transaction side is split by the
-    skew-join rule otherwise.
+    ``aggregates`` should be a stored table: then the join sits directly on two shuffles, and
+    adaptive execution can split a hot account, or broadcast a small table.
     """
     return df.join(aggregates, key, "left")
 
@@ -58,12 +58,16 @@ def attach_account_aggregates(df: DataFrame, aggregates: DataFrame,
 def account_features(df: DataFrame, key: str = ACCOUNT_ID,
                      cols: tuple[str, ...] = ("Amount", "Value"),
                      fill_std: bool = True) -> DataFrame:
-    """Each row with the whole-history aggregates of its account (later rows included)."""
+    """Each row with the whole-history aggregates of its account (later rows included).
+
+    The rows are read twice, so ``df`` should read a stored table.
+    """
     require_columns(df, [key])
     cols = tuple(c for c in cols if c in df.columns)
     if not cols:
         return df
-    return attach_account_aggregates(df, account_aggregates(df, key, cols, fill_std), key)
+    aggregates = stored(account_aggregates(df, key, cols, fill_std), "account_totals")
+    return attach_account_aggregates(df, aggregates, key)
 
 
 def snapshot_instant(df: DataFrame, ts: str = EVENT_TS) -> int | None:
@@ -76,15 +80,17 @@ def rfm(df: DataFrame, ts: str = EVENT_TS, customer: str = CUSTOMER_ID,
         txn_id: str = TRANSACTION_ID, amount: str = "Amount", snapshot=None) -> DataFrame:
     """Recency (whole days to the snapshot), Frequency (transactions) and Monetary (signed sum).
 
-    ``df`` holds distinct transactions with a valid, parsed event time in ``ts``.
+    ``df`` holds distinct transactions with a valid, parsed event time in ``ts``.  The snapshot
+    comes from the customers' latest times, the null customer's included, so ``df`` is read once.
     """
+    totals = df.groupBy(customer).agg(
+        F.max(ts).alias("_last"), F.count(txn_id).alias("Frequency"),
+        F.coalesce(F.sum(amount), F.lit(0.0)).cast("double").alias("Monetary"))
     if snapshot is None:
-        snapshot = snapshot_instant(df, ts)
+        totals = stored(totals, "customer_totals")
+        snapshot = snapshot_instant(totals, "_last")
     snap = F.timestamp_micros(F.lit(snapshot))
-    return (df.where(F.col(customer).isNotNull())
-            .groupBy(customer)
-            .agg(F.max(ts).alias("_last"), F.count(txn_id).alias("Frequency"),
-                 F.coalesce(F.sum(amount), F.lit(0.0)).cast("double").alias("Monetary"))
+    return (totals.where(F.col(customer).isNotNull())
             .select(customer, whole_days_between(F.col("_last"), snap).alias("Recency"),
                     "Frequency", "Monetary"))
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,9 @@ from pyspark.sql import functions as F
 
 from payrisk.functions.columns import nan_to_null, parse_event_time
 from payrisk.schema import EVENT_TIME, TARGET, TRANSACTION_ID, TRANSACTION_FIELDS
-from payrisk.session import path_exists
+from payrisk.session import path_exists, stored
+
+log = logging.getLogger("payrisk")
 
 EVENT_TS = "_event_ts"
 REASONS = "_reasons"
@@ -32,15 +35,23 @@ def with_event_time(df: DataFrame, source: str = EVENT_TIME, out: str = EVENT_TS
     return df.withColumn(out, parse_event_time(source))
 
 
+def with_clean_event_time(df: DataFrame) -> DataFrame:
+    return clean_amounts(with_event_time(distinct_transactions(df)))
+
+
 def valid_events(df: DataFrame) -> DataFrame:
     """Distinct transactions with a valid event time and clean amounts, parsed time in ``_event_ts``."""
-    parsed = clean_amounts(with_event_time(distinct_transactions(df)))
-    return parsed.where(F.col(EVENT_TS).isNotNull())
+    return with_clean_event_time(df).where(F.col(EVENT_TS).isNotNull())
 
 
-def invalid_time_count(df: DataFrame) -> int:
-    """Distinct transactions that the event-time rule drops."""
-    return distinct_transactions(df).where(parse_event_time(EVENT_TIME).isNull()).count()
+def stored_valid_events(df: DataFrame) -> DataFrame:
+    """``valid_events`` from a stored table, for jobs that read them repeatedly.
+
+    Logs how many distinct transactions the time rule drops, counted in that table.
+    """
+    events = stored(with_clean_event_time(df), "events")
+    log.info("%d transactions dropped for invalid time", events.where(F.col(EVENT_TS).isNull()).count())
+    return events.where(F.col(EVENT_TS).isNotNull())
 
 
 def with_reasons(df: DataFrame, has_target: bool = True) -> DataFrame:

@@ -1,29 +1,23 @@
 """Fitted column transforms: median and mode imputation, scaling, one-hot, dummies and WoE.
 
-Fitting runs a handful of aggregates and brings only bounded statistics to
-the driver (one number per column, or one row per category).  Applying a fit
-is a single projection with the statistics as literals.
+Fitting runs a handful of aggregates and brings one number or value per column to
+the driver, and the levels that name one-hot columns.  Weights of evidence stay in a
+table, which is joined to the rows it encodes.
 """
 
 from __future__ import annotations
 
 import json
 import math
-from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payrisk.operators.quantiles import exact_quantiles
 from payrisk.schema import TARGET
+from payrisk.session import stored
 
 WOE_EPSILON = 1e-6
-# A vocabulary above this size is not collected to the driver.
-MAX_LEVELS = 100_000
-
-
-class VocabularyTooLarge(ValueError):
-    """A category vocabulary exceeds ``MAX_LEVELS`` and must stay distributed."""
 
 
 def save_json(spark: SparkSession, obj: dict, path: str) -> None:
@@ -90,135 +84,90 @@ def category_counts(df: DataFrame, cols: list[str], target: str | None = TARGET,
     return long.groupBy("feature", "category").agg(*aggs)
 
 
-@dataclass
-class CategoryStats:
-    """Per feature: category -> (total, good, bad), plus the null row."""
-    counts: dict = field(default_factory=dict)
-    nulls: dict = field(default_factory=dict)
-    invalid_target: int = 0
-
-    @staticmethod
-    def collect(df: DataFrame, cols: list[str], target: str | None = TARGET) -> "CategoryStats":
-        grouped = category_counts(df, cols, target)
-        rows = grouped.limit(MAX_LEVELS + 1).collect()
-        if len(rows) > MAX_LEVELS:
-            raise VocabularyTooLarge("category vocabulary too large to collect; use the distributed WoE table")
-        stats = CategoryStats({c: {} for c in cols}, {c: (0, 0, 0) for c in cols})
-        for r in rows:
-            g = r["good_count"] if target else 0
-            b = r["bad_count"] if target else 0
-            cell = (int(r["total_count"]), int(g or 0), int(b or 0))
-            if r["category"] is None:
-                stats.nulls[r["feature"]] = cell
-            else:
-                stats.counts[r["feature"]][r["category"]] = cell
-            if target:
-                stats.invalid_target = max(stats.invalid_target, int(r["invalid_count"] or 0))
-        return stats
-
-    def mode(self, col: str) -> str | None:
-        """Most frequent non-null value; ties go to the smallest in binary order."""
-        items = self.counts.get(col, {})
-        if not items:
-            return None
-        return min(items.items(), key=lambda kv: (-kv[1][0], kv[0].encode("utf-8")))[0]
-
-    def levels(self, col: str) -> list[str]:
-        return sorted(self.counts.get(col, {}), key=lambda s: s.encode("utf-8"))
-
-    def totals(self, col: str) -> tuple[int, int]:
-        good = sum(v[1] for v in self.counts[col].values()) + self.nulls[col][1]
-        bad = sum(v[2] for v in self.counts[col].values()) + self.nulls[col][2]
-        return good, bad
-
-    def filled_with_mode(self, col: str) -> dict[str, tuple[int, int, int]]:
-        """Counts after null categories are replaced by the mode."""
-        m = self.mode(col)
-        out = dict(self.counts[col])
-        if m is not None:
-            t, g, b = out[m]
-            nt, ng, nb = self.nulls[col]
-            out[m] = (t + nt, g + ng, b + nb)
-        return out
-
-
-def woe_value(good: int, bad: int, total_good: int, total_bad: int,
-              eps: float = WOE_EPSILON) -> float:
-    return math.log(((good + eps) / (total_good + eps)) / ((bad + eps) / (total_bad + eps)))
-
-
-def fallback_woe(total_good: int, total_bad: int, eps: float = WOE_EPSILON) -> float:
-    """The overall log-odds, used for null and unseen categories."""
-    return math.log((total_good + eps) / (total_bad + eps))
-
-
-def check_binary_target(stats: CategoryStats) -> None:
-    if stats.invalid_target:
-        raise ValueError(f"target holds values other than 0 and 1 in {stats.invalid_target} rows")
-
-
-def woe_maps(stats: CategoryStats, cols: list[str], mode_fill: bool = False) -> tuple[dict, float]:
-    """Per column: category -> WoE, and the fallback value."""
-    check_binary_target(stats)
-    good, bad = stats.totals(cols[0])
-    maps = {}
-    for c in cols:
-        counts = stats.filled_with_mode(c) if mode_fill else stats.counts[c]
-        maps[c] = {k: woe_value(g, b, good, bad) for k, (t, g, b) in counts.items()}
-    return maps, fallback_woe(good, bad)
+def modes_of(counts: DataFrame, cols: list[str]) -> dict[str, str | None]:
+    """Most frequent non-null value of each column (ties: the smallest), from ``category_counts``.
+
+    One row per column reaches the driver, however many values there are.
+    """
+    rows = (counts.where(F.col("category").isNotNull()).groupBy("feature")
+            .agg(F.min_by("category", F.struct(-F.col("total_count"), F.col("category"))).alias("mode"))
+            .collect())
+    found = {r["feature"]: r["mode"] for r in rows}
+    return {c: found.get(c) for c in cols}
+
+
+def fit_modes(df: DataFrame, cols: list[str]) -> dict[str, str | None]:
+    return modes_of(category_counts(df, cols, target=None), cols)
+
 
+def fit_levels(df: DataFrame, cols: list[str]) -> dict[str, list[str]]:
+    """Sorted distinct non-null values of each column; each one names an output column."""
+    rows = (category_counts(df, cols, target=None).where(F.col("category").isNotNull())
+            .select("feature", "category").collect())
+    return {c: sorted((r["category"] for r in rows if r["feature"] == c), key=lambda s: s.encode("utf-8"))
+            for c in cols}
 
-def woe_table(df: DataFrame, cols: list[str], target: str = TARGET,
-              eps: float = WOE_EPSILON) -> DataFrame:
-    """The distributed WoE table: (feature, category, counts, woe, fallback_woe).
 
-    The class totals come from the same grouped counts, so the source is scanned once;
-    a non-binary target fails the job.
+def fit_woe(df: DataFrame, cols: list[str], target: str = TARGET, eps: float = WOE_EPSILON,
+            mode_fill: bool = False) -> tuple[DataFrame, float, dict[str, str | None]]:
+    """Weight of evidence of every category; returns (table, fallback, modes).
+
+    The table holds (feature, category, counts, woe, fallback_woe) and stays distributed.  The
+    fallback is the overall log-odds, for null and unseen categories.  With ``mode_fill``, rows
+    without a category count towards the column's mode.  The source is grouped once, and a
+    non-binary target fails the fit.
     """
-    grouped = category_counts(df, cols, target)
-    totals = grouped.groupBy("feature").agg(F.sum("good_count").alias("G"),
-                                            F.sum("bad_count").alias("B"),
+    counts = stored(category_counts(df, cols, target), "category_counts")
+    totals = (counts.groupBy("feature").agg(F.sum("good_count").alias("G"), F.sum("bad_count").alias("B"),
                                             F.sum("invalid_count").alias("invalid"))
-    check = totals.agg(F.max("invalid").alias("invalid"), F.first("G").alias("G"),
-                       F.first("B").alias("B")).first()
-    if check["invalid"]:
-        raise ValueError(f"target holds values other than 0 and 1 in {check['invalid']} rows")
-    G, B = float(check["G"] or 0), float(check["B"] or 0)
-    e = F.lit(eps)
-    woe = F.log(((F.col("good_count") + e) / F.lit(G + eps)) / ((F.col("bad_count") + e) / F.lit(B + eps)))
-    return (grouped.where(F.col("category").isNotNull())
-            .select("feature", "category", "total_count", "good_count", "bad_count",
-                    woe.alias("woe"), F.lit(math.log((G + eps) / (B + eps))).alias("fallback_woe")))
-
-
-def map_lookup(col: str, mapping: dict, fallback, out_type: str = "double") -> Column:
-    """Look a column up in a literal map; null and unseen values get ``fallback``."""
-    if mapping:
-        pairs = []
-        for k, v in sorted(mapping.items()):
-            pairs += [F.lit(k), F.lit(v)]
-        looked = F.try_element_at(F.create_map(*pairs), F.col(col).cast("string"))
-    else:
-        looked = F.lit(None)
-    return F.coalesce(looked.cast(out_type), F.lit(fallback).cast(out_type)).alias(col)
-
-
-def woe_encode_join(df: DataFrame, table: DataFrame, cols: list[str]) -> DataFrame:
-    """WoE lookup by left join, for vocabularies too large for a literal map."""
-    fallback = table.select("fallback_woe").first()["fallback_woe"]
+              .agg(F.max("invalid").alias("invalid"), F.max("G").alias("G"), F.max("B").alias("B")).first())
+    if totals["invalid"]:
+        raise ValueError(f"target holds values other than 0 and 1 in {totals['invalid']} rows")
+    modes = modes_of(counts, cols)
+    if mode_fill:
+        filled = F.coalesce("category", *[F.when(F.col("feature") == c, F.lit(m)) for c, m in modes.items()])
+        counts = (counts.groupBy("feature", filled.alias("category"))
+                  .agg(*[F.sum(c).alias(c) for c in ("total_count", "good_count", "bad_count")]))
+    good, bad = float(totals["G"] or 0) + eps, float(totals["B"] or 0) + eps
+    fallback = math.log(good / bad)
+    woe = F.log(((F.col("good_count") + eps) / good) / ((F.col("bad_count") + eps) / bad))
+    table = (counts.where(F.col("category").isNotNull())
+             .select("feature", "category", "total_count", "good_count", "bad_count",
+                     woe.alias("woe"), F.lit(fallback).alias("fallback_woe")))
+    return (stored(table, "woe") if mode_fill else table), fallback, modes
+
+
+def woe_encode(df: DataFrame, table: DataFrame, cols: list[str], unseen_value: float) -> DataFrame:
+    """Replace categories by their weight of evidence; null and unseen ones get ``unseen_value``.
+
+    Each lookup is a left join on a stored table: Spark broadcasts a small table, and splits a
+    frequent category when it has to shuffle.
+    """
     for c in cols:
         t = table.where(F.col("feature") == c).select(F.col("category").alias(f"_k_{c}"),
                                                       F.col("woe").alias(f"_w_{c}"))
         df = (df.join(t, F.col(c) == F.col(f"_k_{c}"), "left")
-              .withColumn(c, F.coalesce(F.col(f"_w_{c}"), F.lit(fallback)))
+              .withColumn(c, F.coalesce(F.col(f"_w_{c}"), F.lit(float(unseen_value))))
               .drop(f"_k_{c}", f"_w_{c}"))
     return df
 
 
-def one_hot_columns(col: str, levels: list[str], prefix: str | None = None) -> list[Column]:
+def distinct_names(names: list[str]) -> list[str]:
+    """Column names that differ by more than case: a later clashing name gets ``_2``, ``_3``, ..."""
+    taken, out = {n.lower() for n in names}, []
+    used = set()
+    for name in names:
+        new, i = name, 2
+        while new.lower() in used or (new != name and new.lower() in taken):
+            new, i = f"{name}_{i}", i + 1
+        used.add(new.lower())
+        out.append(new)
+    return out
+
+
+def one_hot_columns(col: str, levels: list[str]) -> list[Column]:
     """One 0/1 column per level; null and unseen values give all zeros."""
-    p = prefix or col
-    return [F.coalesce((F.col(col) == F.lit(lv)).cast("int"), F.lit(0)).alias(f"{p}_{lv}")
+    return [F.coalesce((F.col(col) == F.lit(lv)).cast("int"), F.lit(0)).alias(f"{col}_{lv}")
             for lv in levels]
 
 
@@ -234,15 +183,3 @@ def indicator_long(df: DataFrame, key: str, levels: dict[str, list[str]],
             [], f"{key} bigint, feature string, level string, indicator int")
     return (df.select(key, *extra, F.explode(F.array(*entries)).alias("e"))
             .select(key, *extra, "e.feature", "e.level", "e.indicator"))
-
-
-@dataclass
-class FittedJSON:
-    """Base for fitted statistics that persist as one JSON document."""
-
-    def save(self, spark: SparkSession, path: str) -> None:
-        save_json(spark, asdict(self), path)
-
-    @classmethod
-    def load(cls, spark: SparkSession, path: str):
-        return cls(**load_json(spark, path))

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,6 +20,7 @@ from payrisk.functions.columns import round_half_even
 from payrisk.operators.encoders import category_counts
 from payrisk.operators.quantiles import exact_quantiles
 from payrisk.schema import EVENT_TIME, ID_COLUMNS, TARGET, TRANSACTION_ID
+from payrisk.session import stored
 
 QUARTILES = [0.25, 0.5, 0.75]
 SQRT_2PI = math.sqrt(2.0 * math.pi)
@@ -155,9 +158,9 @@ def kde(df: DataFrame, cols: list[str], points: int = 200, extend: float = 0.0,
         group_col: str | None = None) -> DataFrame:
     """Gaussian kernel density on an even grid, bandwidth h = s * n^(-1/5).
 
-    The grid spans min - extend*h to max + extend*h.  Duplicate values are
-    counted once with a weight, then every distinct value adds its kernel at each
-    grid point through a bounded explode and a partial aggregate.
+    The grid spans min - extend*h to max + extend*h.  Duplicate values are counted once
+    with a weight.  Every task adds the kernels of its values up, batch by batch, and
+    passes on one sum per grid point.
     """
     g = [group_col] if group_col else []
     long = df.select(*g, F.explode(F.array(*[F.struct(F.lit(c).alias("column"),
@@ -166,45 +169,33 @@ def kde(df: DataFrame, cols: list[str], points: int = 200, extend: float = 0.0,
     long = long.select(*g, "e.column", "e.v").where(F.col("v").isNotNull())
     stats = long.groupBy("column", *g).agg(F.count("v").alias("n"), F.stddev_samp("v").alias("s"),
                                            F.min("v").alias("lo"), F.max("v").alias("hi")).collect()
-    params = []
+    grids = {}
     for r in stats:
         n, s = int(r["n"]), r["s"]
         if n < 2 or s is None or s == 0 or math.isnan(s):
             continue
         h = s * n ** (-0.2)
         lo, hi = r["lo"] - extend * h, r["hi"] + extend * h
-        params.append((r["column"], None if not g else r[group_col], n, h, lo, hi))
-    spark = df.sparkSession
-    fields = "column string, class int, point int, x double, density double" if g else \
-        "column string, point int, x double, density double"
-    if not params:
-        return spark.createDataFrame([], fields)
-    # One row per (column, group) with its bandwidth and grid; bounded by the number of groups.
-    pschema = T.StructType([T.StructField("column", T.StringType()),
-                            T.StructField("_g", T.StringType()),
-                            T.StructField("n", T.LongType()), T.StructField("h", T.DoubleType()),
-                            T.StructField("glo", T.DoubleType()), T.StructField("ghi", T.DoubleType())])
-    pdf = spark.createDataFrame([(p[0], None if p[1] is None else str(p[1]), *p[2:]) for p in params],
-                                pschema)
-    weighted = long.groupBy("column", *g, "v").agg(F.count(F.lit(1)).alias("w"))
-    if g:
-        weighted = weighted.withColumn("_g", F.col(group_col).cast("string"))
-    else:
-        weighted = weighted.withColumn("_g", F.lit(None).cast("string"))
-    joined = weighted.join(F.broadcast(pdf), [weighted["column"] == pdf["column"],
-                                              weighted["_g"].eqNullSafe(pdf["_g"])]).drop(pdf["column"]).drop(pdf["_g"])
-    step = (F.col("ghi") - F.col("glo")) / F.lit(points - 1)
-    # A plain explode of grid indices keeps the kernel inside generated code.
-    contrib = joined.select("column", "_g", "n", "h", "glo", "ghi", "w", "v",
-                            F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
-    contrib = contrib.select(
-        "column", "_g", "n", "h", "glo", "ghi", "point",
-        (F.col("w") * F.exp(F.lit(-0.5) * (((F.col("glo") + F.col("point") * step) - F.col("v"))
-                                          / F.col("h")) ** 2)).alias("k"))
-    dens = contrib.groupBy("column", "_g", "point", "n", "h", "glo", "ghi").agg(F.sum("k").alias("ksum"))
-    dens = dens.select("column", F.col("_g").cast("int").alias("class"), F.col("point").cast("int"),
-                       (F.col("glo") + F.col("point") * step).alias("x"),
-                       (F.col("ksum") / (F.col("n") * F.col("h") * F.lit(SQRT_2PI))).alias("density"))
+        key = (r["column"], int(r[group_col]) if g else -1)
+        grids[key] = (lo + np.arange(points) * ((hi - lo) / (points - 1)), h, n * h * SQRT_2PI)
+
+    def kernel_sums(batches):
+        sums = {}
+        for batch in batches:
+            for key, part in batch.groupby(["column", "class"]):
+                if key in grids:
+                    x, h, scale = grids[key]
+                    distance = (x[None, :] - part["v"].to_numpy()[:, None]) / h
+                    k = part["w"].to_numpy(dtype=float) @ np.exp(-0.5 * distance ** 2) / scale
+                    sums[key] = sums.get(key, 0.0) + k
+        for (column, group), k in sums.items():
+            yield pd.DataFrame({"column": column, "class": group, "point": np.arange(points),
+                                "x": grids[column, group][0], "density": k})
+
+    group = F.col(group_col).cast("int") if g else F.lit(-1)
+    weighted = long.groupBy("column", group.alias("class"), "v").agg(F.count(F.lit(1)).alias("w"))
+    dens = (weighted.mapInPandas(kernel_sums, "column string, class int, point int, x double, density double")
+            .groupBy("column", "class", "point", "x").agg(F.sum("density").alias("density")))
     return dens if g else dens.drop("class")
 
 
@@ -264,50 +255,30 @@ def target_crosstab(df: DataFrame, cols: list[str], target: str = TARGET) -> Dat
                     round_half_even(F.col("bad_count") * 100.0 / F.col("total_count"), 2).alias("pct_1"))
 
 
-def _gated_counts(df: DataFrame, cols: list[str], min_distinct: int, target: str | None):
-    grouped = category_counts(df, cols, target).where(F.col("category").isNotNull())
-    distinct = {r["feature"]: r["n"] for r in
-                grouped.groupBy("feature").agg(F.count(F.lit(1)).alias("n")).collect()}
-    return grouped, [c for c in cols if distinct.get(c, 0) > min_distinct]
-
+def _top_values(df: DataFrame, cols: list[str], k: int, min_distinct: int, target: str | None,
+                measure: Column, order: str) -> DataFrame:
+    """The ``k`` leading values of every column with more than ``min_distinct`` values, ranked.
 
-def _top_per_column(grouped: DataFrame, reported: list[str], order: list[Column], k: int,
-                    select: list[Column]) -> DataFrame | None:
-    """Top ``k`` rows per column, each a distributed top-k (per-task heaps, then a merge)."""
-    parts = [grouped.where(F.col("feature") == c).orderBy(*order).limit(k) for c in reported]
-    if not parts:
-        return None
-    top = parts[0]
-    for p in parts[1:]:
-        top = top.unionByName(p)
-    # At most k rows per column reach this window.
-    w = Window.partitionBy("feature").orderBy(*order)
-    return top.select(*select, F.row_number().over(w).alias("rank"))
+    The table is grouped once for all columns.  Spark keeps only ``k`` rows per column and task
+    before it shuffles for the ranking.
+    """
+    counts = stored(category_counts(df, cols, target).where(F.col("category").isNotNull())
+                    .withColumn("pct_1", measure), "value_counts")
+    sizes = counts.groupBy("feature").agg(F.count(F.lit(1)).alias("n")).collect()
+    w = Window.partitionBy("feature").orderBy(F.desc(order), F.asc("category"))
+    return (counts.where(F.col("feature").isin([r["feature"] for r in sizes if r["n"] > min_distinct]))
+            .withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+            .select(F.col("feature").alias("column"), "rank", F.col("category").alias("value"), "pct_1",
+                    F.col("total_count").alias("count")))
 
 
 def top_categories(df: DataFrame, cols: list[str], k: int = 10, min_distinct: int = 20) -> DataFrame:
     """The ``k`` most frequent values of each column with more than ``min_distinct`` values."""
-    grouped, reported = _gated_counts(df, cols, min_distinct, None)
-    order = [F.desc("total_count"), F.asc("category")]
-    top = _top_per_column(grouped, reported, order, k,
-                          [F.col("feature"), F.col("category"), F.col("total_count")])
-    if top is None:
-        return df.sparkSession.createDataFrame([], "column string, rank int, value string, count bigint")
-    return top.select(F.col("feature").alias("column"), F.col("rank").cast("int"),
-                      F.col("category").alias("value"), F.col("total_count").alias("count"))
+    return _top_values(df, cols, k, min_distinct, None, F.lit(None).cast("double"), "total_count").drop("pct_1")
 
 
 def top_target_rates(df: DataFrame, cols: list[str], k: int = 10, min_distinct: int = 20,
                      target: str = TARGET) -> DataFrame:
     """The ``k`` values with the highest fraud percentage per high-cardinality column."""
-    grouped, reported = _gated_counts(df, cols, min_distinct, target)
-    grouped = grouped.withColumn(
-        "pct_1", round_half_even(F.col("bad_count") * 100.0 / F.col("total_count"), 2))
-    order = [F.desc("pct_1"), F.asc("category")]
-    top = _top_per_column(grouped, reported, order, k,
-                          [F.col("feature"), F.col("category"), F.col("pct_1"), F.col("total_count")])
-    if top is None:
-        return df.sparkSession.createDataFrame(
-            [], "column string, rank int, value string, pct_1 double, count bigint")
-    return top.select(F.col("feature").alias("column"), F.col("rank").cast("int"),
-                      F.col("category").alias("value"), "pct_1", F.col("total_count").alias("count"))
+    rate = round_half_even(F.col("bad_count") * 100.0 / F.col("total_count"), 2)
+    return _top_values(df, cols, k, min_distinct, target, rate, "pct_1")

@@ -20,7 +20,6 @@ from pyspark.sql import types as T
 
 MAX_BRACKET = 200_000
 SKETCH_ACCURACY = 10_000
-MAX_GROUPS = 10_000
 
 
 @dataclass
@@ -70,14 +69,12 @@ def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float],
     """Quantiles by linear interpolation between order statistics (position p(n - 1) from 0).
 
     ``df`` holds double-castable ``columns`` (nulls ignored) and optional grouping
-    columns; groups must be few (bounded by ``MAX_GROUPS``).
+    columns of few values, such as a class: every group's counts and bounds pass the driver.
     """
     group_cols = list(group_cols or [])
     base = df.select(*group_cols, *[F.col(c).cast("double").alias(c) for c in columns])
     counts_rows = base.groupBy(*group_cols).agg(
         *[F.count(c).alias(f"n_{i}") for i, c in enumerate(columns)]).collect()
-    if len(counts_rows) > MAX_GROUPS:
-        raise ValueError(f"too many groups for exact quantiles: {len(counts_rows)}")
 
     result = QuantileResult()
     targets: dict[tuple, _Target] = {}

@@ -22,7 +22,7 @@ from payrisk.schema import TRANSACTION_ID
 
 FEATURES_VEC = "_features"
 CLASS_WEIGHT = "_class_weight"
-# Trees of the forest grow to this depth at most (MLlib allows up to 30).
+# Default depth limit of a forest's trees; ``forest_estimator(depth=...)`` takes up to 30, MLlib's limit.
 FOREST_DEPTH = 8
 
 

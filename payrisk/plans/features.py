@@ -15,14 +15,13 @@ from pyspark.sql import functions as F
 from payrisk.functions.columns import holdout_flag
 from payrisk.operators import aggregates as agg
 from payrisk.operators import encoders as enc
-from payrisk.operators.cleaning import (clean_amounts, distinct_transactions,
-                                        invalid_time_count, load_transactions, valid_events,
-                                        validated)
+from payrisk.operators.cleaning import (clean_amounts, distinct_transactions, load_transactions,
+                                        stored_valid_events, valid_events, validated)
 from payrisk.operators.preprocess import (Preprocessor, fit_preprocessor, model_ready_base,
                                           with_calendar)
 from payrisk.schema import (CALENDAR_COLUMNS, CATEGORICAL_COLUMNS, DUMMY_COLUMNS,
-                            NUMERIC_COLUMNS, TARGET, TRAINING_NUMERIC, TRANSACTION_ID)
-from payrisk.session import cut_lineage, fresh_path, work_path
+                            EVENT_TIME, NUMERIC_COLUMNS, TARGET, TRAINING_NUMERIC, TRANSACTION_ID)
+from payrisk.session import fresh_path, stored, work_path
 from payrisk.sources.tables import read_table
 
 log = logging.getLogger("payrisk")
@@ -37,6 +36,12 @@ def distinct_clean(spark: SparkSession, data_dir: str, name: str = "transactions
     return clean_amounts(distinct_transactions(read_table(spark, data_dir, name)))
 
 
+def stored_clean(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFrame:
+    """``distinct_clean`` transactions with these columns, stored for jobs that read them repeatedly."""
+    rows = transactions(spark, data_dir).select(TRANSACTION_ID, *columns)
+    return stored(clean_amounts(distinct_transactions(rows)), "distinct_transactions")
+
+
 # ------------------------------------------------------------------ loading
 
 def load_transactions_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,10 +61,8 @@ def rejected_transactions_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def datetime_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calendar parts of the UTC event time; rows without a valid time are dropped and counted."""
-    raw = transactions(spark, data_dir)
-    log.info("datetime_features: %d rows dropped for invalid time", invalid_time_count(raw))
-    parsed = with_calendar(valid_events(raw))
-    return parsed.select(TRANSACTION_ID, *CALENDAR_COLUMNS)
+    raw = transactions(spark, data_dir).select(TRANSACTION_ID, EVENT_TIME)
+    return with_calendar(stored_valid_events(raw)).select(TRANSACTION_ID, *CALENDAR_COLUMNS)
 
 
 def account_aggregates_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +74,7 @@ def account_aggregates_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def account_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct transaction with its account's whole-history aggregates."""
-    df = distinct_clean(spark, data_dir)
+    df = stored_clean(spark, data_dir, ["AccountId", "Amount", "Value"])
     return agg.account_features(df).select(TRANSACTION_ID, "AccountId", *agg.aggregate_names())
 
 
@@ -89,36 +92,20 @@ def rfm_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def woe_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weight of evidence of every category of currency, product category and channel."""
-    return enc.woe_table(distinct_clean(spark, data_dir), CATEGORICAL_COLUMNS)
-
-
-def _fit_woe_maps(df: DataFrame) -> tuple[dict, float]:
-    stats = enc.CategoryStats.collect(df, CATEGORICAL_COLUMNS)
-    return enc.woe_maps(stats, CATEGORICAL_COLUMNS)
+    return enc.fit_woe(distinct_clean(spark, data_dir), CATEGORICAL_COLUMNS)[0]
 
 
 def woe_encode_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pending transactions with categories replaced by WoE fitted on history.
-
-    Small vocabularies become literal maps in one projection; a vocabulary too large
-    to collect is joined from the distributed WoE table instead.
-    """
-    history = distinct_clean(spark, data_dir)
+    """Pending transactions with categories replaced by WoE fitted on history."""
+    table, fallback, _ = enc.fit_woe(distinct_clean(spark, data_dir), CATEGORICAL_COLUMNS)
     pending = distinct_transactions(read_table(spark, data_dir, "pending_transactions"))
-    try:
-        maps, fallback = _fit_woe_maps(history)
-    except enc.VocabularyTooLarge:
-        table = enc.woe_table(history, CATEGORICAL_COLUMNS)
-        return enc.woe_encode_join(pending.select(TRANSACTION_ID, *CATEGORICAL_COLUMNS), table,
-                                   CATEGORICAL_COLUMNS).select(
-            TRANSACTION_ID, *[F.col(c).cast("double").alias(c) for c in CATEGORICAL_COLUMNS])
-    return pending.select(TRANSACTION_ID,
-                          *[enc.map_lookup(c, maps[c], fallback) for c in CATEGORICAL_COLUMNS])
+    return enc.woe_encode(pending.select(TRANSACTION_ID, *CATEGORICAL_COLUMNS), stored(table, "woe"),
+                          CATEGORICAL_COLUMNS, fallback)
 
 
 def impute_median_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Numeric columns with nulls replaced by their exact median."""
-    df = distinct_clean(spark, data_dir)
+    df = stored_clean(spark, data_dir, NUMERIC_COLUMNS)
     medians = enc.fit_medians(df, NUMERIC_COLUMNS)
     kept = [c for c in NUMERIC_COLUMNS if medians[c] is not None]
     return df.select(TRANSACTION_ID, *[F.coalesce(F.col(c).cast("double"),
@@ -135,50 +122,50 @@ def standard_scale_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def impute_mode_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Categorical columns with nulls replaced by their most frequent value."""
-    df = distinct_clean(spark, data_dir)
-    stats = enc.CategoryStats.collect(df, CATEGORICAL_COLUMNS, target=None)
-    return df.select(TRANSACTION_ID, *[
-        (F.coalesce(F.col(c), F.lit(stats.mode(c))) if stats.mode(c) is not None else F.col(c)).alias(c)
-        for c in CATEGORICAL_COLUMNS])
+    df = stored_clean(spark, data_dir, CATEGORICAL_COLUMNS)
+    modes = enc.fit_modes(df, CATEGORICAL_COLUMNS)
+    return df.select(TRANSACTION_ID, *[F.coalesce(F.col(c), F.lit(modes[c])).alias(c)
+                                       for c in CATEGORICAL_COLUMNS])
 
 
 def one_hot_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Long-form 0/1 indicators of currency and channel of pending rows over levels of history."""
     cols = ["CurrencyCode", "ChannelId"]
-    stats = enc.CategoryStats.collect(distinct_clean(spark, data_dir), cols, target=None)
+    levels = enc.fit_levels(distinct_clean(spark, data_dir), cols)
     pending = distinct_transactions(read_table(spark, data_dir, "pending_transactions"))
-    return enc.indicator_long(pending, TRANSACTION_ID, {c: stats.levels(c) for c in cols})
+    return enc.indicator_long(pending, TRANSACTION_ID, levels)
 
 
-def _dummy_levels(stats: enc.CategoryStats, cols: list[str]) -> dict[str, list[str]]:
-    return {c: stats.levels(c)[1:] for c in cols}
+def _dummy_levels(df: DataFrame, cols: list[str]) -> dict[str, list[str]]:
+    return {c: levels[1:] for c, levels in enc.fit_levels(df, cols).items()}
 
 
 def dummy_encode_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Long-form indicators of every level but the first of currency and product category."""
-    df = distinct_clean(spark, data_dir)
-    stats = enc.CategoryStats.collect(df, DUMMY_COLUMNS, target=None)
-    return enc.indicator_long(df, TRANSACTION_ID, _dummy_levels(stats, DUMMY_COLUMNS))
+    df = stored_clean(spark, data_dir, DUMMY_COLUMNS)
+    return enc.indicator_long(df, TRANSACTION_ID, _dummy_levels(df, DUMMY_COLUMNS))
 
 
 def column_preprocessor_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The column-wise preprocessor fitted and applied on all distinct rows, in long form."""
-    df = distinct_clean(spark, data_dir)
+    df = stored_clean(spark, data_dir, [TARGET, *NUMERIC_COLUMNS, *CATEGORICAL_COLUMNS])
     fitted = fit_preprocessor(df, numeric=NUMERIC_COLUMNS, one_hot=["CurrencyCode"],
                               woe=["ProductCategory", "ChannelId"])
     fitted.save(spark, fresh_path(spark, "column_preprocessor"))
-    wide = fitted.transform(df)
-    features = [c for c in wide.columns if c not in (TRANSACTION_ID, TARGET)]
+    return long_features(fitted.transform(df), fitted.feature_names())
+
+
+def long_features(wide: DataFrame, names: list[str]) -> DataFrame:
+    """One row per transaction and feature, from a wide table of id, target and then the features."""
+    wide = wide.toDF(TRANSACTION_ID, TARGET, *position_names(names))
     return wide.select(TRANSACTION_ID, TARGET, F.explode(F.array(*[
-        F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value"))
-        for c in features])).alias("e")).select(TRANSACTION_ID, TARGET, "e.feature", "e.value")
+        F.struct(F.lit(name).alias("feature"), F.col(position_name(i)).cast("double").alias("value"))
+        for i, name in enumerate(names)])).alias("e")).select(TRANSACTION_ID, TARGET, "e.feature", "e.value")
 
 
 def preprocess_fit(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Preprocessor, str]:
     """Fit the model-ready preprocessing on history; returns (base rows, fit, saved path)."""
-    raw = transactions(spark, data_dir)
-    base = cut_lineage(model_ready_base(raw))
-    log.info("preprocess: %d rows dropped for invalid time", invalid_time_count(raw))
+    base = stored(model_ready_base(transactions(spark, data_dir)), "model_ready")
     fitted = fit_preprocessor(base)
     path = work_path(spark, "preprocessor", fresh_path(spark, "fit").rsplit("/", 1)[-1])
     fitted.save(spark, path)
@@ -195,6 +182,9 @@ def preprocess_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ training inputs
 
+TRAINING_INPUTS = [TARGET, *TRAINING_NUMERIC, *DUMMY_COLUMNS]
+
+
 def training_frame(df: DataFrame) -> tuple[DataFrame, list[str]]:
     """The wide all-double training table and its feature names, in training order.
 
@@ -202,8 +192,7 @@ def training_frame(df: DataFrame) -> tuple[DataFrame, list[str]]:
     column resolution would not tell apart, so the wide table names feature ``i``
     ``f<i>``; the returned list maps those positions to the real names.
     """
-    stats = enc.CategoryStats.collect(df, DUMMY_COLUMNS, target=None)
-    levels = _dummy_levels(stats, DUMMY_COLUMNS)
+    levels = _dummy_levels(df, DUMMY_COLUMNS)
     exprs = [F.coalesce(F.when(~F.isnan(F.col(c).cast("double")), F.col(c).cast("double")),
                         F.lit(0.0)) for c in TRAINING_NUMERIC]
     exprs += [F.coalesce((F.col(c) == F.lit(lv)).cast("double"), F.lit(0.0))
@@ -222,11 +211,7 @@ def position_names(names: list[str]) -> list[str]:
 
 def training_matrix_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Long form of the training table: one row per transaction and feature."""
-    wide, names = training_frame(distinct_clean(spark, data_dir))
-    return wide.select(TRANSACTION_ID, TARGET, F.explode(F.array(*[
-        F.struct(F.lit(c).alias("feature"), F.col(position_name(i)).alias("value"))
-        for i, c in enumerate(names)]))
-        .alias("e")).select(TRANSACTION_ID, TARGET, "e.feature", "e.value")
+    return long_features(*training_frame(stored_clean(spark, data_dir, TRAINING_INPUTS)))
 
 
 def train_test_split_job(spark: SparkSession, data_dir: str) -> DataFrame:

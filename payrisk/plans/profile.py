@@ -6,18 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payrisk.operators import profile as prof
-from payrisk.plans.features import distinct_clean, transactions
+from payrisk.plans.features import distinct_clean, stored_clean, transactions
 from payrisk.schema import (AMOUNT_COLUMNS, CATEGORICAL_COLUMNS, NUMERIC_COLUMNS, TARGET,
                             TOP_K_CANDIDATES)
-from payrisk.session import cut_lineage
-from payrisk.sources.tables import read_table
+from payrisk.session import stored
+from payrisk.sources.tables import delivered_schema, read_table
 
 PROFILED_NUMERIC = NUMERIC_COLUMNS + [TARGET]
 
 
 def column_roles_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Role of every column of the transaction table, from its schema."""
-    return spark.createDataFrame(prof.column_roles(transactions(spark, data_dir).schema),
+    """Role of every column of the transaction table, from the schema of its files."""
+    return spark.createDataFrame(prof.column_roles(delivered_schema(spark, data_dir, "transactions")),
                                  "column string, data_type string, role string")
 
 
@@ -26,7 +26,7 @@ def overview_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def numeric_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prof.numeric_summary(distinct_clean(spark, data_dir), PROFILED_NUMERIC)
+    return prof.numeric_summary(stored_clean(spark, data_dir, PROFILED_NUMERIC), PROFILED_NUMERIC)
 
 
 def categorical_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,20 +38,20 @@ def missing_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def histogram_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prof.histogram(distinct_clean(spark, data_dir), AMOUNT_COLUMNS)
+    return prof.histogram(stored_clean(spark, data_dir, AMOUNT_COLUMNS), AMOUNT_COLUMNS)
 
 
 def density_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prof.kde(distinct_clean(spark, data_dir), AMOUNT_COLUMNS)
+    return prof.kde(stored_clean(spark, data_dir, AMOUNT_COLUMNS), AMOUNT_COLUMNS)
 
 
 def density_by_target_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = distinct_clean(spark, data_dir).where(F.col(TARGET).isin(0, 1))
+    df = stored_clean(spark, data_dir, [TARGET, *AMOUNT_COLUMNS]).where(F.col(TARGET).isin(0, 1))
     return prof.kde(df, AMOUNT_COLUMNS, extend=3.0, group_col=TARGET)
 
 
 def quartiles_by_target_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prof.quartiles_by_target(distinct_clean(spark, data_dir), NUMERIC_COLUMNS)
+    return prof.quartiles_by_target(stored_clean(spark, data_dir, PROFILED_NUMERIC), NUMERIC_COLUMNS)
 
 
 def value_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +96,7 @@ def profile_report(raw: DataFrame) -> DataFrame:
     deduplication instead of repeating it.
     """
     from payrisk.operators.cleaning import clean_amounts, distinct_transactions
-    df = cut_lineage(clean_amounts(distinct_transactions(raw)))
+    df = stored(clean_amounts(distinct_transactions(raw)), "distinct_transactions")
     cats = [c for c in CATEGORICAL_COLUMNS if c in df.columns]
     sections = [
         _long(prof.overview(raw), "overview", "column", None, ["non_null", "rows", "raw_rows"]),

@@ -9,18 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from payrisk.operators import quality as q
 from payrisk.plans.features import preprocess_fit
 from payrisk.schema import MODEL_NUMERIC_FEATURES, WOE_COLUMNS
-from payrisk.session import cut_lineage
+from payrisk.session import stored
 
 log = logging.getLogger("payrisk")
 
 
 def _features(spark: SparkSession, data_dir: str):
     base, fitted, _ = preprocess_fit(spark, data_dir)
-    return cut_lineage(fitted.transform(base)), fitted
-
-
-def _indicators(fitted) -> list[str]:
-    return [f"{c}_{lv}" for c in fitted.one_hot for lv in fitted.levels[c]]
+    return stored(fitted.transform(base), "features"), fitted
 
 
 def check_no_missing_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,12 +25,12 @@ def check_no_missing_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_feature_schema_job(spark: SparkSession, data_dir: str) -> DataFrame:
     feats, fitted = _features(spark, data_dir)
-    return q.check_feature_schema(feats, MODEL_NUMERIC_FEATURES + WOE_COLUMNS + _indicators(fitted))
+    return q.check_feature_schema(feats, MODEL_NUMERIC_FEATURES + WOE_COLUMNS + fitted.indicator_columns())
 
 
 def check_binary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     feats, fitted = _features(spark, data_dir)
-    return q.check_binary(feats, _indicators(fitted))
+    return q.check_binary(feats, fitted.indicator_columns())
 
 
 def check_scaled_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,8 +42,8 @@ def verify_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
     feats, fitted = _features(spark, data_dir)
     checks = (q.check_no_missing(feats)
               .unionByName(q.check_feature_schema(
-                  feats, MODEL_NUMERIC_FEATURES + WOE_COLUMNS + _indicators(fitted)))
-              .unionByName(q.check_binary(feats, _indicators(fitted)))
+                  feats, MODEL_NUMERIC_FEATURES + WOE_COLUMNS + fitted.indicator_columns()))
+              .unionByName(q.check_binary(feats, fitted.indicator_columns()))
               .unionByName(q.check_scaled(feats, MODEL_NUMERIC_FEATURES)))
     log.info("verify_features: %s", "PASS" if q.all_passed(checks) else "FAIL")
     return checks

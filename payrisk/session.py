@@ -13,6 +13,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Settings recommended for every session that runs these jobs.
 RECOMMENDED_CONF = {
@@ -80,6 +81,16 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once under the working folder and read it back.
+
+    Later passes scan only the columns they need, and a lost executor repeats nothing stored.
+    """
+    path = fresh_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists on its (possibly remote) file system."""
     jvm = spark.sparkContext._jvm
@@ -111,7 +122,12 @@ def mark_complete(spark: SparkSession, attempt: str) -> None:
 
 
 def stored_path(spark: SparkSession, kind: str, source: str) -> str:
-    """A stable path for objects fitted on ``source`` (a data folder), shared between jobs."""
-    import hashlib
-    digest = hashlib.sha1(source.rstrip("/").encode("utf-8")).hexdigest()[:16]
-    return work_path(spark, "stored", f"{kind}-{digest}")
+    """A path, shared between jobs, for objects fitted on the table at ``source``.
+
+    It depends on the path, size and time of every file of the table, so a changed table gets
+    a new path.  Only file listings are read, never contents.
+    """
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", True).load(source)
+             .select(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)").alias("h")))
+    row = files.agg(F.coalesce(F.sum("h"), F.lit(0)).alias("h"), F.count("h").alias("n")).first()
+    return work_path(spark, "stored", f"{kind}-{row['n']}-{int(row['h']) % 2**64:016x}")

@@ -17,6 +17,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def delivered_schema(spark: SparkSession, data_dir: str, name: str) -> T.StructType:
+    """The schema that the table's own files have, extra columns and unexpected types included."""
+    return spark.read.parquet(table_path(data_dir, name)).schema
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
              timestamp_format: str | None = None) -> DataFrame:
     """Read CSV files with a header.  Without a schema the types are inferred (exploration only)."""

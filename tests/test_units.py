@@ -91,22 +91,22 @@ def test_rfm_counts_whole_days(spark):
 def test_woe_edge_case(spark):
     df = spark.createDataFrame([("a", 0), ("a", 0), ("a", 1), ("b", 0), ("c", 1), (None, 0)],
                                "cat string, FraudResult int")
-    t = {r.category: (r.woe, r.fallback_woe) for r in enc.woe_table(df, ["cat"]).collect()}
+    t = {r.category: (r.woe, r.fallback_woe) for r in enc.fit_woe(df, ["cat"])[0].collect()}
     assert math.isclose(t["a"][0], 0.0, abs_tol=1e-6)
     assert math.isclose(t["b"][0], 13.122365, rel_tol=1e-6)
     assert math.isclose(t["c"][0], -14.508658, rel_tol=1e-6)
     assert math.isclose(t["a"][1], 0.693147, rel_tol=1e-6)
-    stats = enc.CategoryStats.collect(df, ["cat"])
-    maps, fallback = enc.woe_maps(stats, ["cat"])
-    new = spark.createDataFrame([("a",), ("zzz",), (None,)], "cat string")
-    vals = [r.cat for r in new.select(enc.map_lookup("cat", maps["cat"], fallback)).collect()]
+    table, fallback, _ = enc.fit_woe(df, ["cat"])
+    new = spark.createDataFrame([(0, "a"), (1, "zzz"), (2, None)], "id int, cat string")
+    vals = {r.id: r.cat for r in enc.woe_encode(new, table, ["cat"], fallback).collect()}
+    assert math.isclose(vals[0], 0.0, abs_tol=1e-6)
     assert math.isclose(vals[1], 0.693147, rel_tol=1e-6) and math.isclose(vals[2], 0.693147, rel_tol=1e-6)
 
 
 def test_woe_rejects_non_binary_target(spark):
     df = spark.createDataFrame([("a", 0), ("b", 2)], "cat string, FraudResult int")
     with pytest.raises(ValueError):
-        enc.woe_table(df, ["cat"])
+        enc.fit_woe(df, ["cat"])
 
 
 def test_median_mode_and_scaling(spark):
@@ -117,7 +117,7 @@ def test_median_mode_and_scaling(spark):
     filled = enc.impute_columns(df.limit(5), {"x": med})
     mean, std = enc.fit_moments(filled, ["x"])["x"]
     assert math.isclose(mean, 3.7) and math.isclose(std, 3.218695, rel_tol=1e-6)
-    assert enc.CategoryStats.collect(df, ["c"], target=None).mode("c") == "a"
+    assert enc.fit_modes(df, ["c"]) == {"c": "a"}
 
 
 def test_exact_quantiles_match_numpy_when_brackets_narrow(spark):
