@@ -19,6 +19,7 @@ from payrisk.operators.cleaning import (clean_amounts, distinct_transactions, lo
                                         stored_valid_events, valid_events, validated)
 from payrisk.operators.preprocess import (Preprocessor, fit_preprocessor, model_ready_base,
                                           with_calendar)
+from payrisk.operators.velocity import account_velocity
 from payrisk.schema import (CALENDAR_COLUMNS, CATEGORICAL_COLUMNS, DUMMY_COLUMNS,
                             EVENT_TIME, NUMERIC_COLUMNS, TARGET, TRAINING_NUMERIC, TRANSACTION_ID)
 from payrisk.session import fresh_path, stored, work_path
@@ -78,6 +79,12 @@ def account_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return agg.account_features(df).select(TRANSACTION_ID, "AccountId", *agg.aggregate_names())
 
 
+def account_velocity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each transaction's account activity over the preceding 1, 7 and 30 days, free of look-ahead."""
+    raw = transactions(spark, data_dir).select(TRANSACTION_ID, "AccountId", EVENT_TIME, "Amount", "Value")
+    return account_velocity(stored_valid_events(raw))
+
+
 def distinct_customers_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct customer id in the transactions, null included."""
     return agg.distinct_values(transactions(spark, data_dir), "CustomerId")
