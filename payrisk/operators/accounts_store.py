@@ -13,7 +13,6 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from payrisk.operators.aggregates import account_moments, merge_moments, publish_moments
 from payrisk.operators.cleaning import clean_amounts, distinct_transactions
