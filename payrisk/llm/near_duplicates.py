@@ -293,9 +293,10 @@ def _candidates(members: DataFrame, profiles: DataFrame, components: DataFrame |
 
 
 def link_sets(documents: DataFrame, sets: DataFrame) -> DataFrame:
-    """Links (a, b) between different shingle sets that connect all that are similar enough.
+    """Links (a, b) between shingle sets that connect all that are similar enough.
 
-    Links that would only join what others already connect are left out.
+    Sets that the first turn connects are linked to the smallest of them, and links that would only
+    join what others already connect are left out.
     """
     short = sets.where("short_class >= 0").select("short_class").distinct().collect()  # at most one row per size class
     schema = "region long, set_id long, size int"
@@ -318,8 +319,8 @@ def link_sets(documents: DataFrame, sets: DataFrame) -> DataFrame:
         return stored(pairs.join(side("a", "left"), "a").join(side("b", "right"), "b").select("a", "b", "left", "right")
                       .mapInArrow(_compare, "a long, b long"), "links")
 
-    links = verified(_candidates(members, profiles, None))
-    return links.union(verified(_candidates(members, profiles, stored(connected_components(links), "components"))))
+    components = stored(connected_components(verified(_candidates(members, profiles, None))), "components")
+    return components.select("id", "component").toDF("a", "b").union(verified(_candidates(members, profiles, components)))
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
