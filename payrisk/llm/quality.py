@@ -1,10 +1,11 @@
 """Quality rules whose cutoffs are certified on labelled documents.
 
-A rule rejects documents with too much of a signal.  Its cutoff is chosen per stratum (language)
-on one half of the labelled documents and certified on the other: an exact binomial bound must
-show that it rejects at most a stated share of good documents.  The error level is divided among
-rules and strata; within a rule, cutoffs are tested from the mildest on until one fails.  Where
-the labels can't certify any cutoff, the rule rejects nothing.
+A rule rejects documents with too much of any signal.  Per stratum (language), the bad documents
+and a part of the good ones put rules in one order, each stricter than the one before.  The other
+good documents certify them in that order until one fails: an exact binomial bound must show that
+a rule rejects at most a stated share of good documents.  A test in a fixed order needs no
+correction for the number of rules, so the error level is divided among strata only.  Where the
+labels can't certify any rule, only the fixed limits reject.
 """
 
 from __future__ import annotations
@@ -23,6 +24,10 @@ SIGNALS = {"symbols": "n_symbols / n_words", "capitals": "n_capitals / word_char
 CUTOFFS = [2 ** (2 - i / 2) for i in range(21)]
 MAX_FALSE_REJECTION = 0.02
 ERROR_LEVEL = 0.05
+# One in so many good documents helps to order the rules; the others certify them.
+DESIGN_PART = 4
+# Turn of documents that no rule rejects.
+NEVER = 1 << 30
 WINDOW = 8
 
 
@@ -82,41 +87,50 @@ def binomial_tail(n: Column, k: Column, p: float) -> Column:
 
 def certified_cutoffs(labelled: DataFrame, max_false_rejection: float = MAX_FALSE_REJECTION,
                       error_level: float = ERROR_LEVEL) -> DataFrame:
-    """One row per stratum with a cutoff per signal (null: none could be certified).
+    """One row per stratum with a certified rule: a cutoff per signal (null: the rule leaves it out).
 
     ``labelled`` has doc_id, stratum, good (boolean) and the signals.
     """
-    names = list(SIGNALS)
-    steps = F.array(*map(F.lit, CUTOFFS))
-    signals = F.explode(F.array(*[F.struct(F.lit(s).alias("signal"), F.col(s).alias("value")) for s in names])).alias("it")
-    # The first of the falling cutoffs that the value exceeds: it and all later ones reject the row.
-    first = F.size(F.filter(steps, lambda c: c >= F.col("it.value")))
-    counts = (labelled.select("stratum", "good", F.pmod(F.xxhash64("doc_id"), F.lit(2)).alias("half"), signals)
-              .groupBy("stratum", F.col("it.signal").alias("signal"), first.alias("step"))
-              .agg(*[F.count_if((F.col("half") == h) & (F.col("good") == g)).alias(f"{name}_{half}")
-                     for h, half in enumerate(("design", "holdout")) for g, name in ((True, "good"), (False, "bad"))]))
-    grid = (counts.select("stratum", "signal").distinct()
-            .select("*", F.explode(F.sequence(F.lit(0), F.lit(len(CUTOFFS)))).alias("step")))
-    keys = ["stratum", "signal"]
-    same = [grid[k].eqNullSafe(counts[k]) for k in [*keys, "step"]]
-    full = grid.join(counts, same, "left").select(
-        *[grid[k] for k in [*keys, "step"]], *[F.coalesce(c, F.lit(0)).alias(c) for c in counts.columns[3:]])
-    so_far = Window.partitionBy(*keys).orderBy("step")
-    strata = F.size(F.collect_set(F.struct("stratum")).over(Window.partitionBy()))
-    total = F.sum("good_holdout").over(Window.partitionBy(*keys))
-    allowed = max_false_rejection / len(names)
-    passed = binomial_tail(F.col("n"), F.col("rejected"), allowed) <= error_level / (len(names) * F.col("strata"))
-    best = F.max(F.when(F.col("certified"), F.struct(F.col("gain"), (-F.col("step")).alias("mild")))).alias("best")
-    chosen = (full.select(*keys, "step", total.alias("n"), strata.alias("strata"),
-                          F.sum("good_holdout").over(so_far).alias("rejected"),
-                          F.sum(F.col("bad_design") - F.col("good_design")).over(so_far).alias("gain"))
-              .where(F.col("step") < len(CUTOFFS))
-              .withColumn("certified", F.min(passed).over(so_far))
-              .groupBy(*keys).agg(best)
-              .where("best.gain > 0")
-              .select(*keys, F.element_at(steps, 1 - F.col("best.mild")).alias("cutoff")))
-    return chosen.groupBy("stratum").agg(*[F.max(F.when(F.col("signal") == s, F.col("cutoff"))).alias(f"max_{s}")
-                                           for s in names])
+    names, cutoffs = list(SIGNALS), F.array(*map(F.lit, CUTOFFS))
+    # Per signal the first of the falling cutoffs that the value exceeds: it and all later ones reject the row.
+    first = lambda signal: F.size(F.filter(cutoffs, lambda c: c >= F.col(signal)))
+    steps = F.array(*map(first, names))
+    design = F.pmod(F.xxhash64("doc_id"), F.lit(DESIGN_PART)) == 0
+    counts = stored(labelled.groupBy("stratum", steps.alias("steps")).agg(
+        F.count_if(F.col("good") & design).alias("design"), F.count_if(F.col("good") & ~design).alias("holdout"),
+        F.count_if(~F.col("good")).alias("bad")), "label-counts")
+    # Single cutoffs that catch further bad documents, those that cost the fewest good ones for each first.
+    # Where no good document is rejected, the cost falls with the distance to the nearest one.
+    so_far = Window.partitionBy("stratum", "signal").orderBy("step")
+    whole = Window.partitionBy("stratum", "signal")
+    nearest = F.coalesce(F.min(F.when(F.col("design") > 0, F.col("step"))).over(whole), F.lit(len(CUTOFFS)))
+    cost = F.sum("design").over(so_far) + F.least(F.lit(1.0), F.pow(F.lit(2.0), (F.col("step") - nearest) / 2))
+    single = (counts.select("stratum", F.posexplode("steps").alias("signal", "step"), "design", "bad")
+              .groupBy("stratum", "signal", "step").agg(F.sum("design").alias("design"), F.sum("bad").alias("bad"))
+              .select("stratum", "signal", "step", "bad", (cost / F.sum("bad").over(so_far)).alias("cost"))
+              .where((F.col("bad") > 0) & (F.col("step") < len(CUTOFFS)))
+              .withColumn("turn", F.row_number().over(Window.partitionBy("stratum").orderBy("cost", "signal", "step"))))
+    ordered = stored(single.groupBy(F.col("stratum").alias("of")).agg(
+        F.collect_list(F.struct("signal", "step", "turn")).alias("rules")), "quality-rules")
+    # The rule of a turn joins all cutoffs up to it, so each rule rejects what the one before it does.
+    turn = F.array_min(F.transform(F.filter("rules", lambda r: F.get("steps", r["signal"]) <= r["step"]), lambda r: r["turn"]))
+    turns = (counts.join(ordered, counts["stratum"].eqNullSafe(ordered["of"]))
+             .groupBy("stratum", F.coalesce(turn, F.lit(NEVER)).alias("turn"))
+             .agg(*[F.sum(c).alias(c) for c in ("design", "holdout", "bad")]))
+    total = F.sum("holdout").over(Window.partitionBy("stratum"))
+    # Strata with too few labels for any certificate take no share of the error level.
+    able = F.when(F.col("n") * math.log(1 - max_false_rejection) <= math.log(error_level), F.struct("stratum"))
+    so_far = Window.partitionBy("stratum").orderBy("turn")
+    passed = binomial_tail(F.col("n"), F.col("rejected"), max_false_rejection) <= error_level / F.col("strata")
+    best = (turns.withColumn("n", total).withColumn("strata", F.size(F.collect_set(able).over(Window.partitionBy())))
+            .select("stratum", "turn", "n", "strata", F.sum("holdout").over(so_far).alias("rejected"),
+                    F.sum(F.col("bad") - DESIGN_PART * F.col("design")).over(so_far).alias("gain"))
+            .where((F.col("turn") < NEVER) & (F.col("strata") > 0)).withColumn("certified", F.min(passed).over(so_far))
+            .where("certified and gain > 0").groupBy("stratum").agg(F.max_by("turn", F.struct("gain", -F.col("turn"))).alias("last")))
+    strictest = lambda i: F.array_max(F.transform(
+        F.filter("rules", lambda r: (r["signal"] == i) & (r["turn"] <= F.col("last"))), lambda r: r["step"]))
+    return (best.join(ordered, best["stratum"].eqNullSafe(ordered["of"]))
+            .select("stratum", *[F.get(cutoffs, strictest(i)).alias(f"max_{s}") for i, s in enumerate(names)]))
 
 
 def judge_quality(documents: DataFrame, labels: DataFrame, stratum: str = "lang") -> DataFrame:
