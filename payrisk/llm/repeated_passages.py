@@ -150,6 +150,28 @@ def _best_run(match: np.ndarray) -> tuple[int, int]:
     return int(np.flatnonzero(sums[:last + 1] == sums[:last + 1].min())[-1]), last
 
 
+def _aligned(mine: np.ndarray, theirs: np.ndarray, ahead: int) -> np.ndarray:
+    """Whether each shingle stands in the other text where the shift puts it; one row per offset within SLACK.
+
+    ``theirs`` begins ``ahead`` places before the counterpart of ``mine``.  The shift is the least of those
+    that met, which differ by less than 2 * SLACK.
+    """
+    offsets = 4 * SLACK
+    padded = np.zeros(len(mine) + offsets, np.int64) + (1 << 40)  # no shingle has this value
+    skipped = 3 * SLACK - ahead
+    part = theirs[:len(padded) - skipped]
+    padded[skipped:skipped + len(part)] = part
+    return np.lib.stride_tricks.sliding_window_view(padded, len(mine))[:offsets] == mine
+
+
+def _counterpart(aligned: np.ndarray, start: int, end: int) -> tuple[int, int]:
+    """Offsets at which the first and the last shingle of a run stand in the other text, as alike as possible."""
+    first, last = np.flatnonzero(aligned[:, start]), np.flatnonzero(aligned[:, end - 1])
+    apart = np.abs(first[:, None] - last)
+    i, j = np.unravel_index(np.argmin(apart), apart.shape)
+    return int(first[i]), int(last[j])
+
+
 def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     width = MIN_WORDS - SHINGLE + 1
     for batch in batches:
@@ -158,9 +180,10 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             text, other = (batch.column(c)[row].values.to_numpy() for c in ("sequence", "other_sequence"))
             a, b, shift = (batch.column(c)[row].as_py() for c in ("first", "last", "shift"))
             mine = text[a:b + 1]
-            low = max(0, a - shift - SLACK)
-            theirs = other[low:b - shift + SLACK + 1]
-            match = np.isin(mine, theirs)
+            # Offset 0 of a place lies 3 * SLACK before its counterpart by the shift.
+            low = max(0, a - shift - 3 * SLACK)
+            aligned = _aligned(mine, other[low:], a - shift - low)
+            match = aligned.any(axis=0)
             stretches = [(0, len(mine))]
             while stretches:
                 left, right = stretches.pop()
@@ -168,12 +191,12 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 if end - start < width:
                     continue
                 stretches += [(left, start), (end, right)]
-                run = np.unique(mine[start:end])
-                at = np.flatnonzero(np.isin(theirs, run))
-                span = np.unique(theirs[at[0]:at[-1] + 1])
+                before, after = _counterpart(aligned, start, end)
+                begin, stop = (a - shift - 3 * SLACK + i for i in (start + before, end + after))
+                run, span = np.unique(mine[start:end]), np.unique(other[begin:stop])
                 both = len(np.intersect1d(run, span, assume_unique=True))
                 if both >= SIMILARITY * (len(run) + len(span) - both):
-                    found.append((row, a + start, a + end + SHINGLE - 1, low + int(at[0]), low + int(at[-1]) + SHINGLE))
+                    found.append((row, a + start, a + end + SHINGLE - 1, begin, stop + SHINGLE - 1))
         rows, *bounds = np.array(found, np.int64).reshape(-1, 5).T
         yield pa.RecordBatch.from_arrays(
             [batch.column("text_key").take(pa.array(rows)), batch.column("other_key").take(pa.array(rows)), *map(pa.array, bounds)],
