@@ -27,6 +27,8 @@ HASHES = 3
 # Hash functions under which a passage must meet its copy.
 MIN_HASHES = 2
 SIMILARITY = 0.8
+# Matches that a run must have for each miss, the longest runs first; the last allows no miss.
+COSTS = (8, 16, 32, 1 << 31)
 # Texts may lie up to so many words apart from one hash function to another.
 SLACK = 16
 # A smallest hash is kept in the upper bits, its place in the text in the lower ones.
@@ -142,12 +144,17 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["doc_id", "text_key", "n_words"])
 
 
-def _best_run(match: np.ndarray) -> tuple[int, int]:
-    """Bounds of the run with the highest sum, where a match counts 1 and a miss -8: over 8 in 9 match."""
-    sums = np.r_[0, np.cumsum(np.where(match, 1, -8))]
-    gain = sums - np.minimum.accumulate(sums)
-    last = int(np.argmax(gain))
-    return int(np.flatnonzero(sums[:last + 1] == sums[:last + 1].min())[-1]), last
+def _longest_run(match: np.ndarray, cost: int) -> tuple[int, int]:
+    """Bounds of the longest run from match to match that has at least ``cost`` matches for each miss."""
+    places = np.flatnonzero(match)
+    if not len(places):
+        return 0, 0
+    sums = np.r_[0, np.cumsum(np.where(match, 1, -cost))]
+    # The earliest place from which the sum up to each match is not negative, moved on to a match.
+    earliest = np.searchsorted(-np.minimum.accumulate(sums), -sums[places + 1])
+    starts = places[np.searchsorted(places, earliest)]
+    best = int(np.argmax(places - starts))
+    return int(starts[best]), int(places[best]) + 1
 
 
 def _aligned(mine: np.ndarray, theirs: np.ndarray, ahead: int) -> np.ndarray:
@@ -187,16 +194,21 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             stretches = [(0, len(mine))]
             while stretches:
                 left, right = stretches.pop()
-                start, end = (left + i for i in _best_run(match[left:right]))
-                if end - start < width:
-                    continue
-                stretches += [(left, start), (end, right)]
-                before, after = _counterpart(aligned, start, end)
-                begin, stop = (a - shift - 3 * SLACK + i for i in (start + before, end + after))
-                run, span = np.unique(mine[start:end]), np.unique(other[begin:stop])
-                both = len(np.intersect1d(run, span, assume_unique=True))
-                if both >= SIMILARITY * (len(run) + len(span) - both):
-                    found.append((row, a + start, a + end + SHINGLE - 1, begin, stop + SHINGLE - 1))
+                # A changed word is a miss in both texts, so 8 matches a miss make a similarity of 0.8.  Where the
+                # other text has more changes than that, a shorter run with fewer misses is tried.
+                for cost in COSTS:
+                    start, end = (left + i for i in _longest_run(match[left:right], cost))
+                    if end - start < width:
+                        break
+                    before, after = _counterpart(aligned, start, end)
+                    begin, stop = (a - shift - 3 * SLACK + i for i in (start + before, end + after))
+                    run, span = np.unique(mine[start:end]), np.unique(other[begin:stop])
+                    both = len(np.intersect1d(run, span, assume_unique=True))
+                    if both >= SIMILARITY * (len(run) + len(span) - both):
+                        found.append((row, a + start, a + end + SHINGLE - 1, begin, stop + SHINGLE - 1))
+                        break
+                if end - start >= width:
+                    stretches += [(left, start), (end, right)]
         rows, *bounds = np.array(found, np.int64).reshape(-1, 5).T
         yield pa.RecordBatch.from_arrays(
             [batch.column("text_key").take(pa.array(rows)), batch.column("other_key").take(pa.array(rows)), *map(pa.array, bounds)],
