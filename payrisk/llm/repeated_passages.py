@@ -6,6 +6,10 @@ over the hashes), so a text has few windows however many runs it has.  Windows o
 documents with the same smallest shingle may hold a common passage.  Windows that agree on where
 the texts lie against each other, under enough hash functions, are joined as intervals, and the
 shingles inside decide.
+
+Each window meets one partner only, which may hold less than the passage.  Around windows that are
+not part of a found passage, texts therefore meet a second time, by every run as long as a passage:
+once by all its words, which finds every exact copy, and once by its ends and middle.
 """
 
 from __future__ import annotations
@@ -35,6 +39,8 @@ SLACK = 16
 PLACE_BITS = np.uint64(28)
 # The farthest that a window is followed to each side of its centre.
 LONGEST = (1 << 31) - 1
+# Places in a text are noted for the second turn in stretches of so many shingles.
+STRETCH = 64
 WINDOW_COLUMNS = ["minimum", "text_key", "place", "reach"]
 
 
@@ -119,7 +125,8 @@ def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(
             [pa.array(text[row]), pa.array(text[lead]), pa.array((centre[row] - left).astype(np.int32)),
              pa.array((centre[row] + right).astype(np.int32)), pa.array((centre[row] - centre[lead]).astype(np.int32)),
-             pa.array(k[row].astype(np.int8))], ["text_key", "other_key", "first", "last", "shift", "k"])
+             pa.array(k[row].astype(np.int8)), pa.array(centre[row].astype(np.int32))],
+            ["text_key", "other_key", "first", "last", "shift", "k", "centre"])
 
 
 def _sequences(bitmap: np.ndarray):
@@ -135,6 +142,40 @@ def _sequences(bitmap: np.ndarray):
     return give
 
 
+def _runs(bitmap: np.ndarray | None):
+    """Windows of the second turn: runs as long as a passage, near the places of earlier meetings.
+
+    Without a bitmap these are the runs outside of found passages, else all whose key the bitmap holds.
+    """
+    width = MIN_WORDS - SHINGLE + 1
+    half = width // 2
+
+    def give(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            out = [[np.zeros(0, np.int64)] for _ in range(4)]
+            for row in range(len(batch)):
+                own = batch.column("sequence")[row].values.to_numpy().view(np.uint32).astype(np.uint64)
+                wanted = np.zeros(max(0, len(own) - width + 1), bool)
+                for stretch in batch.column("stretches")[row].as_py():
+                    wanted[max(0, stretch * STRETCH - width + 1):(stretch + 1) * STRETCH] = True
+                if bitmap is None:
+                    for span in batch.column("spans")[row].as_py() or []:
+                        wanted[span["start"]:max(0, span["end"] - MIN_WORDS + 1)] = False
+                at = np.flatnonzero(wanted)
+                # Every SHINGLE-th shingle covers all words of a run.
+                for kind, places in enumerate((range(0, width, SHINGLE), (0, half, width - 1))):
+                    key = np.full(len(at), kind, np.uint64)
+                    for place in places:
+                        key = mix(key + own[at + place])
+                    keep = slice(None) if bitmap is None else passes(bitmap, key)
+                    n = len(at[keep])
+                    for column, values in zip(out, (key[keep].view(np.int64), np.full(n, batch.column("text_key")[row].as_py()),
+                                                    (at[keep] + half) * HASHES, np.full(n, half << 31 | width - 1 - half))):
+                        column.append(values)
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in out], WINDOW_COLUMNS)
+    return give
+
+
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
         hashes, offsets = shingles(batch.column("text"))
@@ -226,24 +267,17 @@ def find_passages(documents: DataFrame) -> DataFrame:
     documents = documents.select("doc_id", "text")
     kind = documents.schema["doc_id"].dataType.simpleString()
     schema = ", ".join(f"{c} long" for c in WINDOW_COLUMNS)
-    meetings = (documents.select("text").mapInArrow(_windows, schema)
-                .repartition("minimum").sortWithinPartitions("minimum", "text_key", "place")
-                .mapInArrow(_meetings, "text_key long, other_key long, first int, last int, shift int, k byte"))
-    # Windows of one passage have nearly the same shift; a shift near a bound counts on both sides.
-    lane = F.floor(F.col("shift") / SLACK)
-    passages = stored(meetings.select("*", F.explode(F.array(lane, lane + 1)).alias("lane"))
-                      .groupBy("text_key", "other_key", "lane")
-                      .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.min("shift").alias("shift"),
-                           F.size(F.collect_set("k")).alias("hashes"))
-                      .where(F.col("hashes") >= MIN_HASHES)
-                      .select("text_key", "other_key", "first", "last", "shift").distinct(), "passages")
-    needed = passages.select(F.explode(F.array("text_key", "other_key")).alias("text_key")).distinct()
+    met = stored(_met(documents.select("text").mapInArrow(_windows, schema)), "met")
+    needed = met.select(F.explode(F.array("text_key", "other_key")).alias("text_key")).distinct()
     sequences = stored(documents.select("text")
                        .mapInArrow(_sequences(bitmap_of(needed, "text_key")), "text_key long, sequence array<int>")
                        .dropDuplicates(["text_key"]), "sequences")
-    others = sequences.select(F.col("text_key").alias("other_key"), F.col("sequence").alias("other_sequence"))
-    found = stored(passages.join(sequences, "text_key").join(others, "other_key").mapInArrow(
-        _verify, "text_key long, other_key long, start long, end long, other_start long, other_end long"), "found")
+    first_turn = stored(_compared(met.where(F.col("hashes") >= MIN_HASHES), sequences), "found")
+    places = stored(_open_places(met, first_turn), "places")
+    near = sequences.join(places, "text_key")
+    bitmap = bitmap_of(near.mapInArrow(_runs(None), schema), "minimum")
+    again = stored(_met(near.mapInArrow(_runs(bitmap), schema)), "met-again")
+    found = first_turn.union(stored(_compared(again, sequences), "found-again"))
     texts = stored(documents.mapInArrow(_texts, f"doc_id {kind}, text_key long, n_words long"), "texts")
     same = texts.groupBy("text_key").agg(F.min("doc_id").alias("first_doc_id"), F.count("*").alias("n"),
                                          F.first("n_words").alias("n_words"))
@@ -256,6 +290,39 @@ def find_passages(documents: DataFrame) -> DataFrame:
     return texts.join(merged, "text_key").select("doc_id", "start", "end", "first_doc_id").distinct()
 
 
+def _met(windows: DataFrame) -> DataFrame:
+    """Pairs of texts whose windows meet, with the part of the first text to compare and the places of both."""
+    meetings = (windows.repartition("minimum").sortWithinPartitions("minimum", "text_key", "place")
+                .mapInArrow(_meetings, "text_key long, other_key long, first int, last int, shift int, k byte, centre int"))
+    # Windows of one passage have nearly the same shift; a shift near a bound counts on both sides.
+    lane = F.floor(F.col("shift") / SLACK)
+    stretch = lambda place: F.collect_set(F.floor(place / STRETCH).cast("int"))
+    return (meetings.select("*", F.explode(F.array(lane, lane + 1)).alias("lane"))
+            .groupBy("text_key", "other_key", "lane")
+            .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.min("shift").alias("shift"),
+                 F.size(F.collect_set("k")).alias("hashes"), stretch(F.col("centre")).alias("stretches"),
+                 stretch(F.col("centre") - F.col("shift")).alias("other_stretches")))
+
+
+def _compared(met: DataFrame, sequences: DataFrame) -> DataFrame:
+    """The passages that pairs of texts really share."""
+    others = sequences.select(F.col("text_key").alias("other_key"), F.col("sequence").alias("other_sequence"))
+    return (met.select("text_key", "other_key", "first", "last", "shift").distinct()
+            .join(sequences, "text_key").join(others, "other_key").mapInArrow(
+                _verify, "text_key long, other_key long, start long, end long, other_start long, other_end long"))
+
+
+def _open_places(met: DataFrame, found: DataFrame) -> DataFrame:
+    """Per text the stretches where it met others, and the spans found so far; both are bounded by its length."""
+    stretches = (met.select("text_key", F.explode("stretches").alias("stretch"))
+                 .union(met.select("other_key", F.explode("other_stretches"))).groupBy("text_key")
+                 .agg(F.collect_set("stretch").alias("stretches")))
+    spans = (found.select("text_key", "start", "end").union(found.select("other_key", "other_start", "other_end"))
+             .groupBy("text_key", "start").agg(F.max("end").alias("end"))
+             .groupBy("text_key").agg(F.collect_list(F.struct("start", "end")).alias("spans")))
+    return stretches.join(spans, "text_key", "left")
+
+
 def _merged(spans: DataFrame) -> DataFrame:
     """Overlapping spans of a text as one, with the text that the earliest of them was found in."""
     order = Window.partitionBy("text_key").orderBy("start", "end", "other_key")
