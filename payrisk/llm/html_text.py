@@ -28,6 +28,9 @@ SIDE_WORDS = re.compile(
     r"(?<![a-z])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|nav\w*|menu|breadcrumbs?|sidebar|side|footer|header|masthead|"
     r"comments?|replies|disqus|cookies?|consent|notices?|newsletter|subscribe|signup|login|popup|modal|share|social|"
     r"related|widget|complementary|navigation|search|contentinfo)(?![a-z])", re.I)
+# Elements that hold the text of a page, and those whose ids are anchors there.
+BODIES = {"article", "main"}
+ANCHORED = {"section", "h1", "h2", "h3", "h4", "h5", "h6"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 # Elements that stand inside a line; all others begin and end a block.
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "del", "dfn", "em", "font", "i", "img", "ins", "kbd",
@@ -38,38 +41,66 @@ NAMED = re.compile(r"(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I
 MAX_LABELLED = 2000
 
 
-def tokens(page: str) -> Iterator[tuple[str, str, bool]]:
-    """(tag name or "", text, whether in side matter) for each tag and text of a page, unseen elements left out."""
-    open_tags: list[tuple[str, bool]] = []
+def tokens(page: str) -> list[tuple[str, str, bool]]:
+    """(tag name or "", text, whether in side matter) for each tag and text of a page, unseen elements left out.
+
+    Side matter ends at a main element and at a page's only article.  Forms and elements marked by a name are layout,
+    not side matter, if they hold most of the page's words and whatever article or main element there is.
+    """
+    parts: list[tuple[str, str, int]] = []
+    # Per element: the one around it, whether it is side matter for certain, or by its look, or ends it; words; article inside.
+    parents, certain, likely, ends, words, holds = [-1], [False], [False], [True], [0], [False]
+    open_tags: list[tuple[str, int]] = [("", 0)]
+    only = len(re.findall(r"<article[\s>]", page, re.I)) == 1
+    bodies = 0  # article and main elements around the current place
     at = 0
     while at < len(page):
         match = TOKEN.match(page, at)
         at = match.end()
         closing, name, attributes = match[1], (match[2] or "").lower(), match[3] or ""
-        side = bool(open_tags) and open_tags[-1][1]
         if not name:
             if not re.match("<[!?/a-zA-Z]", match[0]):  # a comment, or a tag that the page's end cuts off
-                yield "", match[0], side
+                parts.append(("", match[0], open_tags[-1][1]))
+                words[open_tags[-1][1]] += len(match[0].split())
         elif closing:
-            yield name, "", side
+            parts.append((name, "", open_tags[-1][1]))
             if any(t == name for t, _ in open_tags):
-                while open_tags.pop()[0] != name:
-                    pass
+                while (gone := open_tags.pop()[0]) != name:
+                    bodies -= gone in BODIES
+                bodies -= name in BODIES
         elif name in UNSEEN:
             end = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(page, at)
             at = end.end() if end else (len(page) if name in ("script", "style") else at)
         else:
             if name not in VOID and not attributes.endswith("/"):
-                marked = any(SIDE_WORDS.search(m[1]) for m in NAMED.finditer(attributes)) and name not in ("html", "body", "article", "main")
-                open_tags.append((name, side or name in SIDE or marked))
-            yield name, "", bool(open_tags) and open_tags[-1][1]
+                # Inside an article, the ids of sections and headings are anchors of its text.
+                anchor = bodies > 0 and name in ANCHORED
+                marked = name not in ("html", "body", *BODIES) and any(
+                    SIDE_WORDS.search(m[1]) for m in NAMED.finditer(attributes) if not (anchor and m[0][:2].lower() == "id"))
+                parents.append(open_tags[-1][1])
+                certain.append(name in SIDE and name != "form")
+                likely.append(marked or name == "form")
+                ends.append(name == "main" or name == "article" and only)
+                words.append(0)
+                holds.append(name in BODIES)
+                open_tags.append((name, len(parents) - 1))
+                bodies += name in BODIES
+            parts.append((name, "", open_tags[-1][1]))
+    for i in range(len(parents) - 1, 0, -1):
+        words[parents[i]] += words[i]
+        holds[parents[i]] |= holds[i]
+    side = [False] * len(parents)
+    for i in range(1, len(parents)):
+        layout = 2 * words[i] > words[0] and holds[i] == holds[0]
+        side[i] = certain[i] or likely[i] and not layout or side[parents[i]] and not ends[i]
+    return [(tag, text, side[i]) for tag, text, i in parts]
 
 
 def main_text(page: str | None, weights: dict[str, float]) -> str:
     """Text of the best-scoring region: blocks joined by blank lines, white space inside each reduced to single spaces."""
     total = best = 0.0
     start = first = last = 0
-    parts = list(tokens(page or ""))
+    parts = tokens(page or "")
     for i, (tag, text, side) in enumerate(parts):
         if not side:
             total += weights.get(tag, weights["other"]) if tag else len(text.split()) * weights["words"]
