@@ -105,17 +105,19 @@ def _binary(values: np.ndarray) -> pa.Array:
     return pa.array([values.tobytes()], pa.binary())
 
 
-SHARD = ("shard long, symbol binary, back binary, owner binary, first binary, count binary, context binary, "
-         "keys binary, alone binary, alone_owner binary")
+SHARD = ("shard long, at long, keys binary, bounds binary, symbol binary, back binary, first binary, count binary, "
+         "core binary, context binary, alone binary")
 
 
 def _shards(length: int):
     """One row per shard: its transform, what each suffix stands for, and the strings without phrases.
 
     A suffix stands for the strings whose first anchor inside is the suffix's own: ``count`` of
-    them, from ``first`` on.  ``context`` is the hash of all their bytes together.
+    them, from ``first`` on.  ``core`` is a short hash of the bytes that all strings around such an
+    anchor share, and ``context`` the hash of all bytes of the suffix's own strings together.
+    Texts of the shard lie between ``bounds``; the first begins ``at`` bytes before the shard.
     """
-    radius = max(1, length // 16)
+    radius, farthest = max(1, length // 16), length * 2 // 5  # from a string's start to its first anchor
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
@@ -130,16 +132,17 @@ def _shards(length: int):
             phrase = np.zeros(n, np.uint64)
             phrase[:-1] = np.where(follows[1:], text.hash(place[:-1], place[1:]), 0) if n else phrase[:-1]
 
-            # Strings with this anchor as their first, and all further phrases inside.
+            # Strings with this anchor as their first, not far inside, and all further phrases complete.
             end = np.full(n, len(raw) + 2 * length)
             if n > PHRASES:
                 end[:-PHRASES] = np.where(owner[PHRASES:] == owner[:-PHRASES], place[PHRASES:], end[:-PHRASES])
             first = np.where(follows, np.r_[0, place[:-1]][:n] - radius + 1, bounds[owner])
-            first = np.maximum(first, end + radius + GRAM - length)
+            first = np.maximum(np.maximum(first, place - farthest), end + radius + GRAM - length)
             last = np.minimum(place - radius, bounds[owner + 1] - length)
             count = np.maximum(last - first + 1, 0)
             some = count > 0
-            context = np.zeros(n, np.uint64)
+            core, context = np.zeros(n, np.uint32), np.zeros(n, np.uint64)
+            core[some] = text.strings(place[some] - radius, radius + length - farthest) >> np.uint64(32)
             context[some] = text.hash(first[some], last[some] + length - GRAM + 1)
 
             steps = np.zeros(len(raw) + 2, np.int8)
@@ -149,6 +152,8 @@ def _shards(length: int):
             np.add.at(steps, first[some], -1)
             np.add.at(steps, last[some] + 1, 1)
             alone = np.flatnonzero(np.cumsum(steps, dtype=np.int8) > 0)
+            hashes = [text.strings(alone, n) if len(alone) else np.zeros(0, np.uint64)
+                      for n in (max(GRAM, length // 2), length)]
 
             ahead = [phrase]
             for _ in range(PHRASES - 1):
@@ -158,17 +163,11 @@ def _shards(length: int):
             rank[order] = np.arange(n, dtype=np.int32)
             back = np.where(follows[order], rank[order - 1], -1).astype(np.int32)
             symbol = np.where(follows[order], phrase[order - 1], 0).astype(np.uint64)
-
-            half = text.strings(alone, max(GRAM, length // 2)) if len(alone) else np.zeros(0, np.uint64)
-            whole = text.strings(alone, length) if len(alone) else np.zeros(0, np.uint64)
-            alone_owner = np.searchsorted(bounds[:-1], alone, "right") - 1
-            keys = np.stack([batch.column(k).to_numpy() for k in KEY])
             yield pa.RecordBatch.from_arrays(
-                [pa.array([number]), _binary(symbol), _binary(back), _binary(owner[order].astype(np.int32)),
-                 _binary((first - bounds[owner] + at)[order]), _binary(count[order].astype(np.int32)),
-                 _binary(context[order]), _binary(keys),
-                 _binary(np.stack([(alone - bounds[alone_owner] + at).view(np.uint64), half, whole])),
-                 _binary(alone_owner.astype(np.int32))],
+                [pa.array([number]), pa.array([at]), _binary(np.stack([batch.column(k).to_numpy() for k in KEY])),
+                 _binary(bounds), _binary(symbol), _binary(back), _binary(first[order].astype(np.int32)),
+                 _binary(count[order].astype(np.uint16)), _binary(core[order]), _binary(context[order]),
+                 _binary(np.stack([alone.view(np.uint64), *hashes]))],
                 [c.split()[0] for c in SHARD.split(", ")])
             number += 1
     return build
@@ -214,16 +213,23 @@ def _next_round(shard: pa.Table, runs: pa.Table) -> pa.Table:
 ENTRIES = f"{KEY_TYPE}, first long, count int, block long, context long"
 
 
+def _in_texts(row: dict, place: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Both keys of the text that holds each place of the shard, and the place in that text."""
+    bounds = np.frombuffer(row["bounds"], np.int64)
+    owner = np.searchsorted(bounds[:-1], place, "right") - 1
+    return (*np.frombuffer(row["keys"], np.int64).reshape(2, -1)[:, owner], place - bounds[owner] + row["at"])
+
+
 def _entries(shard: pa.Table, runs: pa.Table) -> pa.Table:
-    """What the suffixes of the repeated intervals stand for."""
+    """What the suffixes of the repeated intervals stand for; intervals are split by ``core``."""
     row = shard.to_pylist()[0]
     place, block = _places(runs)
-    count = np.frombuffer(row["count"], np.int32)[place]
+    count = np.frombuffer(row["count"], np.uint16)[place]
     place, block, count = place[count > 0], block[count > 0], count[count > 0]
-    keys = np.frombuffer(row["keys"], np.int64).reshape(2, -1)[:, np.frombuffer(row["owner"], np.int32)[place]]
-    return pa.table({"key_1": keys[0], "key_2": keys[1], "first": np.frombuffer(row["first"], np.int64)[place],
-                     "count": count, "block": block.view(np.int64),
-                     "context": np.frombuffer(row["context"], np.int64)[place]})
+    core = np.frombuffer(row["core"], np.uint32)[place].astype(np.uint64)
+    key_1, key_2, first = _in_texts(row, np.frombuffer(row["first"], np.int32)[place])
+    return pa.table({"key_1": key_1, "key_2": key_2, "first": first, "count": count.astype(np.int32),
+                     "block": mix(block + core).view(np.int64), "context": np.frombuffer(row["context"], np.int64)[place]})
 
 
 def merged_intervals(shards: DataFrame) -> DataFrame:
@@ -237,11 +243,11 @@ def merged_intervals(shards: DataFrame) -> DataFrame:
         together = F.sum("size").over(Window.partitionBy("block"))
         live = live.withColumn("together", together).where("together > 1").drop("together")
         step, columns, result = ((_next_round, ["symbol", "back"], RUNS) if done < PHRASES else
-                                 (_entries, ["owner", "first", "count", "context", "keys"], ENTRIES))
-        live = stored(live, "runs")
+                                 (_entries, ["at", "keys", "bounds", "first", "count", "core", "context"], ENTRIES))
+        live = stored(live, "runs", free_shuffles=True)
         live = (shards.join(live.select("shard").distinct(), "shard", "left_semi").select("shard", *columns)
                 .groupBy("shard").cogroup(live.groupBy("shard")).applyInArrow(step, result))
-    return stored(live, "repeated-intervals")
+    return stored(live, "repeated-intervals", free_shuffles=True)
 
 
 STRINGS = f"{KEY_TYPE}, place long, block long, hash long"
@@ -252,8 +258,7 @@ def _strings_alone(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     for batch in batches:
         for row in batch.to_pylist():
             place, half, whole = np.frombuffer(row["alone"], np.int64).reshape(3, -1)
-            keys = np.frombuffer(row["keys"], np.int64).reshape(2, -1)[:, np.frombuffer(row["alone_owner"], np.int32)]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (*keys, place, half, whole)],
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (*_in_texts(row, place), half, whole)],
                                              [*KEY, "place", "block", "hash"])
 
 
@@ -284,14 +289,14 @@ def repeated_strings(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     entries = merged_intervals(shards)
     # Suffixes of one block with the same bytes around them stand for the same strings: one speaks for all.
     alike = stored(entries.groupBy("block", "context").agg(
-        F.count("*").alias("members"), F.min(F.struct(*KEY, "first", "count")).alias("one")), "alike")
+        F.count("*").alias("members"), F.min(F.struct(*KEY, "first", "count")).alias("one")), "alike", free_shuffles=True)
     certain = entries.join(alike.where("members > 1"), ["block", "context"], "left_semi").select(*KEY, "first", "count")
     unlike = alike.groupBy("block").count().where("count > 1")
     wanted = (alike.join(unlike, "block", "left_semi").select("one.*", "block")
               .groupBy(*KEY).agg(F.collect_list(F.struct("first", "count", "block")).alias("wanted")))
     strings = stored(texts.join(wanted, KEY).mapInArrow(_strings_of(length), STRINGS).unionByName(
-        shards.select("keys", "alone", "alone_owner").mapInArrow(_strings_alone, STRINGS)), "strings")
-    twice = strings.groupBy("block", "hash").count().where("count > 1")
+        shards.select("at", "keys", "bounds", "alone").mapInArrow(_strings_alone, STRINGS)), "strings", free_shuffles=True)
+    twice = stored(strings.groupBy("block", "hash").count().where("count > 1"), "twice", free_shuffles=True)
     return certain.unionByName(strings.join(twice, ["block", "hash"], "left_semi")
                                .select(*KEY, F.col("place").alias("first"), F.lit(1).alias("count")))
 
@@ -334,12 +339,12 @@ def remove_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     document.  Null texts are empty.  Rows that repeat a document, or its doc_id, are documents of
     their own, so an exact copy of a long row removes both.
     """
-    if length < GRAM:
-        raise ValueError(f"length must be at least {GRAM}")
+    if not GRAM <= length < 1 << 16:
+        raise ValueError(f"length must be between {GRAM} and {(1 << 16) - 1}")
     keyed = documents.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("key_1"),
                              F.xxhash64("text", "doc_id").alias("key_2"))
-    found = (repeated_strings(keyed.select(*KEY, "text"), length)
-             .groupBy(*KEY).agg(F.collect_list(F.struct("first", "count")).alias("found")))
+    found = stored(repeated_strings(keyed.select(*KEY, "text"), length)
+                   .groupBy(*KEY).agg(F.collect_list(F.struct("first", "count")).alias("found")), "found", free_shuffles=True)
     kind = documents.schema["doc_id"].dataType.simpleString()
     return keyed.join(found, KEY, "left").mapInArrow(
         _remove(length), f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept_sha256 string, "

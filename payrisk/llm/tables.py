@@ -16,14 +16,27 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+# Spark then deletes an execution's shuffle files when it ends, not when the driver next collects garbage.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def stored(df: DataFrame, name: str, free_shuffles: bool = False) -> DataFrame:
     """Write ``df`` once to the shared working folder and read it back.
 
     Later passes read columns from the files instead of repeating the plan, and the loss of
-    an executor costs nothing that was stored.
+    an executor costs nothing that was stored.  ``free_shuffles`` gives back the disk of the
+    shuffles at once, for jobs with several large ones; ``df`` itself should not be run again.
     """
     path = fresh_path(df.sparkSession, name)
-    df.write.parquet(path)
+    conf = df.sparkSession.conf
+    before = conf.get(FREE_SHUFFLES, "false")
+    if free_shuffles:
+        conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        if free_shuffles:
+            conf.set(FREE_SHUFFLES, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
