@@ -25,8 +25,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from payrisk.llm.shingles import BASE, BASE_INVERSE, BATCH_BYTES, _powers, mix, small_batches
-from payrisk.llm.tables import read_table, stored
+from payrisk.llm.shingles import BASE, BASE_INVERSE, _powers, mix, small_batches
+from payrisk.llm.tables import read_table, stored, temporary
 
 # Bytes of the shortest string that counts as repeated.
 LENGTH = 400
@@ -34,6 +34,8 @@ LENGTH = 400
 GRAM = 8
 # Phrases that the merged transforms compare, which is also the number of rounds.
 PHRASES = 3
+# Text bytes of a shard; the working arrays are some fifty times as large.
+SHARD_BYTES = 1 << 21
 
 KEY = ["key_1", "key_2"]
 KEY_TYPE = "key_1 long, key_2 long"
@@ -71,19 +73,25 @@ def _prepared(n: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _pieces(batches: Iterator[pa.RecordBatch], length: int):
-    """Texts in pieces of bounded size: keys, bytes, text bounds, and the place of the piece in its text.
+    """Texts in pieces of bounded size: rows, bytes, text bounds, and the place of the piece in its text.
 
-    Short texts come together.  A text beyond BATCH_BYTES comes in several pieces, each with the
+    Short texts come together.  A text beyond SHARD_BYTES comes in several pieces, each with the
     bytes that strings starting in it reach into the next.
     """
-    for batch in small_batches(batches):
+    for batch in batches:
         texts = pc.fill_null(batch.column("text").cast(pa.large_string()), "")
         _, offsets, data = texts.buffers()
         bounds = np.frombuffer(offsets, np.int64)[texts.offset:texts.offset + len(texts) + 1]
-        raw = np.frombuffer(data, np.uint8)[bounds[0]:bounds[-1]] if data is not None and data.size else np.zeros(0, np.uint8)
-        for at in range(0, len(raw), BATCH_BYTES) if len(batch) == 1 else (0,):
-            own = raw[at:at + BATCH_BYTES + length - 1] if len(batch) == 1 else raw
-            yield batch, own, np.array([0, len(own)]) if len(batch) == 1 else bounds - bounds[0], at
+        raw = np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
+        first = 0
+        while first < len(batch):
+            last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + SHARD_BYTES, "right")) - 1)
+            size = bounds[last] - bounds[first]
+            for at in range(0, size, SHARD_BYTES):
+                own = raw[bounds[first] + at:min(bounds[last], bounds[first] + at + SHARD_BYTES + length - 1)]
+                within = bounds[first:last + 1] - bounds[first] if size <= SHARD_BYTES else np.array([0, len(own)])
+                yield batch.slice(first, last - first), own, within, at
+            first = last
 
 
 def anchors(values: np.ndarray, radius: int) -> np.ndarray:
@@ -269,7 +277,7 @@ def _strings_of(length: int):
             wanted = batch.column("wanted")
             first, count, block = (c.to_numpy() for c in wanted.flatten().flatten())
             owner = np.repeat(np.arange(len(batch)), np.diff(wanted.offsets.to_numpy()))
-            here = (first >= at) & (first < at + BATCH_BYTES) if len(batch) == 1 else np.ones(len(first), bool)
+            here = (first >= at) & (first < at + SHARD_BYTES) if len(batch) == 1 else np.ones(len(first), bool)
             first, count, block, owner = first[here] - at + bounds[owner[here]], count[here], block[here], owner[here]
             within = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
             place, owner = np.repeat(first, count) + within, np.repeat(owner, count)
@@ -285,8 +293,9 @@ def repeated_strings(texts: DataFrame, length: int = LENGTH) -> DataFrame:
 
     ``texts`` has key_1, key_2 and text, and is read twice.
     """
-    shards = stored(texts.mapInArrow(_shards(length), SHARD), "transforms")
-    entries = merged_intervals(shards)
+    with temporary(texts.mapInArrow(_shards(length), SHARD), "transforms") as shards:
+        entries = merged_intervals(shards)
+        alone = stored(shards.select("at", "keys", "bounds", "alone").mapInArrow(_strings_alone, STRINGS), "strings-alone")
     # Suffixes of one block with the same bytes around them stand for the same strings: one speaks for all.
     alike = stored(entries.groupBy("block", "context").agg(
         F.count("*").alias("members"), F.min(F.struct(*KEY, "first", "count")).alias("one")), "alike", free_shuffles=True)
@@ -294,8 +303,8 @@ def repeated_strings(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     unlike = alike.groupBy("block").count().where("count > 1")
     wanted = (alike.join(unlike, "block", "left_semi").select("one.*", "block")
               .groupBy(*KEY).agg(F.collect_list(F.struct("first", "count", "block")).alias("wanted")))
-    strings = stored(texts.join(wanted, KEY).mapInArrow(_strings_of(length), STRINGS).unionByName(
-        shards.select("at", "keys", "bounds", "alone").mapInArrow(_strings_alone, STRINGS)), "strings", free_shuffles=True)
+    strings = stored(texts.join(wanted, KEY).mapInArrow(_strings_of(length), STRINGS), "strings", free_shuffles=True)
+    strings = strings.unionByName(alone)
     twice = stored(strings.groupBy("block", "hash").count().where("count > 1"), "twice", free_shuffles=True)
     return certain.unionByName(strings.join(twice, ["block", "hash"], "left_semi")
                                .select(*KEY, F.col("place").alias("first"), F.lit(1).alias("count")))
