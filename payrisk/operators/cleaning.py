@@ -119,6 +119,22 @@ def upsert_by_key(spark: SparkSession, rows: DataFrame, table: str, key: str) ->
     return inserted
 
 
+def first_distinct(df: DataFrame, n: int = 5, key: str = TRANSACTION_ID) -> DataFrame:
+    """The rows of the ``n`` smallest distinct keys, one each and unchanged; null keys are left out.
+
+    Each pass takes a few smallest keys from every task, so nothing is sorted or shuffled as a whole.
+    One that finds only repeats of a key is followed by a pass over the keys above it.
+    """
+    found: list = []
+    while len(found) < n:
+        above = df.where(F.col(key) > found[-1]) if found else df.where(F.col(key).isNotNull())
+        ids = [r[0] for r in above.select(key).orderBy(key).limit(4 * n).collect()]
+        if not ids:
+            break
+        found += sorted(set(ids))
+    return df.where(F.col(key).isin(found[:n])).dropDuplicates([key])
+
+
 def distinct_with_copies(df: DataFrame, key: str = TRANSACTION_ID) -> DataFrame:
     """One row per key plus ``_copies``, the number of stored rows that carried it."""
     others = [c for c in df.columns if c != key]

@@ -199,6 +199,27 @@ def kde(df: DataFrame, cols: list[str], points: int = 200, extend: float = 0.0,
     return dens if g else dens.drop("class")
 
 
+def outliers(df: DataFrame, cols: list[str], reach: float = 1.5, key: str = TRANSACTION_ID) -> DataFrame:
+    """Values more than ``reach`` interquartile ranges outside the exact quartiles, with both fences.
+
+    One row per key and column; a value on a fence, and a null, is no outlier.
+    """
+    quartiles = exact_quantiles(df, cols, [0.25, 0.75])
+    found = []
+    for c in cols:
+        low, high = quartiles.get(c)
+        if low is not None:
+            fences = low - reach * (high - low), high + reach * (high - low)
+            outside = (F.col(c) < fences[0]) | (F.col(c) > fences[1])
+            found.append(F.when(outside, F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("value"),
+                                                  F.lit(fences[0]).alias("lower"), F.lit(fences[1]).alias("upper"))))
+    if not found:
+        return df.sparkSession.createDataFrame(
+            [], f"{key} bigint, column string, value double, lower double, upper double")
+    return (df.select(key, F.explode(F.array(*found)).alias("o")).where("o is not null")
+            .select(key, "o.column", "o.value", "o.lower", "o.upper"))
+
+
 def quartiles_by_target(df: DataFrame, cols: list[str], target: str = TARGET) -> DataFrame:
     """Exact quartiles overall ('all') and per target class."""
     overall = exact_quantiles(df, cols, QUARTILES)

@@ -21,8 +21,9 @@ from payrisk.operators.preprocess import (Preprocessor, fit_preprocessor, model_
                                           with_calendar)
 from payrisk.operators.velocity import account_velocity
 from payrisk.schema import (CALENDAR_COLUMNS, CATEGORICAL_COLUMNS, DUMMY_COLUMNS,
-                            EVENT_TIME, NUMERIC_COLUMNS, TARGET, TRAINING_NUMERIC, TRANSACTION_ID)
+                            EVENT_TIME, NUMERIC_COLUMNS, RAW_TRANSACTIONS, TARGET, TRAINING_NUMERIC, TRANSACTION_ID)
 from payrisk.session import fresh_path, stored, work_path
+from payrisk.sources.csv_files import read_csv_records
 from payrisk.sources.tables import read_table
 
 log = logging.getLogger("payrisk")
@@ -53,6 +54,21 @@ def load_transactions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table)
 
 
+def load_csv_transactions(spark: SparkSession, path: str) -> DataFrame:
+    """Load transactions from the CSV files in a folder into a clean table; return the table.
+
+    Malformed records go to ``<table>_malformed`` with their file, rows that break a rule to
+    ``<table>_quarantine``.
+    """
+    table = fresh_path(spark, "clean_transactions")
+    records, malformed = read_csv_records(spark, path, RAW_TRANSACTIONS)
+    malformed.write.parquet(table + "_malformed")
+    report = load_transactions(spark, records, table, table + "_quarantine")
+    log.info("load_csv_transactions: %s, %d malformed records", report,
+             spark.read.parquet(table + "_malformed").count())
+    return spark.read.parquet(table)
+
+
 def rejected_transactions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine: distinct raw transactions failing a rule, with every reason code."""
     return validated(transactions(spark, data_dir))[1]

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payrisk.operators import profile as prof
+from payrisk.operators.cleaning import first_distinct
 from payrisk.plans.features import distinct_clean, stored_clean, transactions
 from payrisk.schema import (AMOUNT_COLUMNS, CATEGORICAL_COLUMNS, NUMERIC_COLUMNS, TARGET,
                             TOP_K_CANDIDATES)
@@ -21,6 +22,16 @@ def column_roles_job(spark: SparkSession, data_dir: str) -> DataFrame:
                                  "column string, data_type string, role string")
 
 
+def preview_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five transactions with the smallest ids, exactly as delivered."""
+    return first_distinct(transactions(spark, data_dir))
+
+
+def outlier_transactions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions whose amount or value lies outside the interquartile fences of its column."""
+    return prof.outliers(stored_clean(spark, data_dir, AMOUNT_COLUMNS), AMOUNT_COLUMNS)
+
+
 def overview_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return prof.overview(transactions(spark, data_dir))
 

@@ -151,3 +151,24 @@ SELECT "column", CAST(rank AS INTEGER) AS rank, "value", pct_1, "count" FROM (
   SELECT *, row_number() OVER (PARTITION BY "column" ORDER BY pct_1 DESC, "value" COLLATE "binary") AS rank
   FROM gated) WHERE rank <= 10
 """
+
+OUTLIER_TRANSACTIONS_SQL = """
+WITH d AS (
+  SELECT DISTINCT TransactionId, CASE WHEN isnan(Amount) THEN NULL ELSE Amount END AS Amount,
+         CASE WHEN isnan("Value") THEN NULL ELSE "Value" END AS "Value"
+  FROM transactions
+), l AS (
+  SELECT TransactionId, 'Amount' AS "column", Amount AS "value" FROM d
+  UNION ALL SELECT TransactionId, 'Value', "Value" FROM d
+), q AS (
+  SELECT "column", quantile_cont("value", 0.25) AS a, quantile_cont("value", 0.75) AS b FROM l GROUP BY 1
+)
+SELECT TransactionId, l."column", "value", a - 1.5 * (b - a) AS "lower", b + 1.5 * (b - a) AS "upper"
+FROM l JOIN q ON l."column" = q."column"
+WHERE "value" < a - 1.5 * (b - a) OR "value" > b + 1.5 * (b - a)
+"""
+
+PREVIEW_SQL = """
+SELECT DISTINCT * FROM transactions
+WHERE TransactionId IN (SELECT DISTINCT TransactionId FROM transactions ORDER BY 1 LIMIT 5)
+"""

@@ -7,6 +7,8 @@ from payrisk.plans import profile_sql as sql
 from tests.helpers import assert_same, duck, sf_dir
 
 CASES = [
+    ("preview", jobs.preview_job, sql.PREVIEW_SQL, ["TransactionId"]),
+    ("outlier_transactions", jobs.outlier_transactions_job, sql.OUTLIER_TRANSACTIONS_SQL, ["TransactionId", "column"]),
     ("overview", jobs.overview_job, sql.OVERVIEW_SQL, ["column"]),
     ("numeric_summary", jobs.numeric_summary_job, sql.NUMERIC_SUMMARY_SQL, ["column"]),
     ("categorical_summary", jobs.categorical_summary_job, sql.CATEGORICAL_SUMMARY_SQL, ["column"]),
