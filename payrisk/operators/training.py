@@ -91,48 +91,62 @@ def coefficients(model: PipelineModel, features: list[str], weights=None):
     return rows + [("(intercept)", float(b))]
 
 
-def newton_refine(train: DataFrame, columns: list[str], label: str, model: PipelineModel,
-                  steps: int = 4):
-    """Newton steps on sum(log-loss) + ||w||^2 / 2 from the fitted model's solution.
-
-    Each step is one distributed pass: every Arrow batch adds its gradient and
-    Hessian terms with NumPy, the (p+1)^2 partial sums are reduced with a group-by on
-    their position, and only that small system reaches the driver.  From a
-    near-optimal start the steps converge quadratically to the unique optimum.
+def newton_refine(train: DataFrame, columns: list[str], label: str, model: PipelineModel):
+    """The optimum of sum(log-loss) + ||w||^2 / 2, searched from the fitted model's solution."""
+    lr = model.stages[-1]
+    return minimize_logistic(train, columns, label, lr.coefficients.toArray(), float(lr.intercept))
+
+
+def minimize_logistic(train: DataFrame, columns: list[str], label: str, start=None, intercept: float = 0.0,
+                      tolerance: float = 1e-12, most_steps: int = 100):
+    """Coefficients and intercept that minimise sum(log-loss) + ||w||^2 / 2, by Newton steps.
+
+    Each step is one distributed pass: every Arrow batch adds its loss, gradient and Hessian terms
+    with NumPy, the partial sums are reduced with a group-by on their position, and only that small
+    system reaches the driver.  A step that would raise the loss is halved.  The search ends when a
+    further step could lower the loss by no more than ``tolerance`` of it.
     """
     import numpy as np
     import pandas as pd
-    lr = model.stages[-1]
-    w = np.array(lr.coefficients.toArray(), dtype=float)
-    b = float(lr.intercept)
     k = len(columns)
-    data = train.select(*[F.col(c).cast("double") for c in columns], F.col(label).cast("double").alias("_y"))
-    for _ in range(steps):
-        wb, bb = w.copy(), b
+    data = train.select(*[F.col(c).cast("double").alias(f"x{i}") for i, c in enumerate(columns)],
+                        F.col(label).cast("double").alias("y"))
 
-        def partial(batches, wb=wb, bb=bb):
+    def sums_at(point):
+        def partial(batches):
             for pdf in batches:
-                x = pdf[columns].to_numpy(dtype=float)
-                y = pdf["_y"].to_numpy(dtype=float)
-                p = 1.0 / (1.0 + np.exp(-(x @ wb + bb)))
-                x1 = np.hstack([x, np.ones((len(x), 1))])
-                g = x1.T @ (p - y)
+                x1 = np.hstack([pdf.iloc[:, :k].to_numpy(dtype=float), np.ones((len(pdf), 1))])
+                y, z = pdf["y"].to_numpy(dtype=float), x1 @ point
+                p = 0.5 * (1.0 + np.tanh(0.5 * z))
+                loss = (np.logaddexp(0.0, z) - y * z).sum()
                 h = (x1 * (p * (1.0 - p))[:, None]).T @ x1
-                vals = np.concatenate([g, h.ravel()])
+                vals = np.concatenate([[loss], x1.T @ (p - y), h.ravel()])
                 yield pd.DataFrame({"i": np.arange(len(vals), dtype=np.int32), "s": vals})
 
-        sums = (data.mapInPandas(partial, "i int, s double").groupBy("i")
-                .agg(F.sum("s").alias("s")).collect())
-        vec = np.zeros((k + 1) + (k + 1) ** 2)
-        for r in sums:
+        vec = np.zeros(1 + (k + 1) + (k + 1) ** 2)
+        for r in data.mapInPandas(partial, "i int, s double").groupBy("i").agg(F.sum("s").alias("s")).collect():
             vec[r["i"]] = r["s"]
-        g, h = vec[:k + 1].copy(), vec[k + 1:].reshape(k + 1, k + 1).copy()
-        g[:k] += w
+        g, h = vec[1:k + 2].copy(), vec[k + 2:].reshape(k + 1, k + 1).copy()
+        g[:k] += point[:k]
         h[np.arange(k), np.arange(k)] += 1.0
+        return vec[0] + 0.5 * point[:k] @ point[:k], g, h
+
+    at = np.append(np.zeros(k) if start is None else np.asarray(start, dtype=float), intercept)
+    loss, g, h = sums_at(at)
+    for _ in range(most_steps):
         scale = 1.0 / np.sqrt(np.maximum(np.diag(h), 1e-300))
-        step = scale * np.linalg.solve(h * scale[:, None] * scale[None, :], g * scale)
-        w, b = w - step[:k], b - step[k]
-    return w, b
+        step = scale * np.linalg.lstsq(h * scale[:, None] * scale[None, :], g * scale, rcond=None)[0]
+        if g @ step <= tolerance * max(loss, 1.0):
+            at = at - step  # so close to the optimum that this step needs no check
+            break
+        there = sums_at(at - step)
+        while there[0] > loss * (1 + 1e-14) and np.abs(step).max() > 1e-12:
+            step = step / 2
+            there = sums_at(at - step)
+        if there[0] >= loss:
+            break
+        at, (loss, g, h) = at - step, there
+    return at[:k], at[k]
 
 
 # ------------------------------------------------------------------ experiment records
