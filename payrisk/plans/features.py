@@ -159,14 +159,14 @@ def one_hot_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return enc.indicator_long(pending, TRANSACTION_ID, levels)
 
 
-def _dummy_levels(df: DataFrame, cols: list[str]) -> dict[str, list[str]]:
+def dummy_levels(df: DataFrame, cols: list[str]) -> dict[str, list[str]]:
     return {c: levels[1:] for c, levels in enc.fit_levels(df, cols).items()}
 
 
 def dummy_encode_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Long-form indicators of every level but the first of currency and product category."""
     df = stored_clean(spark, data_dir, DUMMY_COLUMNS)
-    return enc.indicator_long(df, TRANSACTION_ID, _dummy_levels(df, DUMMY_COLUMNS))
+    return enc.indicator_long(df, TRANSACTION_ID, dummy_levels(df, DUMMY_COLUMNS))
 
 
 def column_preprocessor_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -208,20 +208,24 @@ def preprocess_job(spark: SparkSession, data_dir: str) -> DataFrame:
 TRAINING_INPUTS = [TARGET, *TRAINING_NUMERIC, *DUMMY_COLUMNS]
 
 
-def training_frame(df: DataFrame) -> tuple[DataFrame, list[str]]:
+def training_frame(df: DataFrame, levels: dict[str, list[str]] | None = None,
+                   keep: tuple[str, ...] = ()) -> tuple[DataFrame, list[str]]:
     """The wide all-double training table and its feature names, in training order.
 
+    Indicators follow the levels of ``df`` unless ``levels`` gives those of other rows; columns of
+    ``keep`` pass unchanged.
+
     Level names may differ only by case (``Airtime`` and ``AIRTIME``), which Spark
     column resolution would not tell apart, so the wide table names feature ``i``
     ``f<i>``; the returned list maps those positions to the real names.
     """
-    levels = _dummy_levels(df, DUMMY_COLUMNS)
+    levels = levels or dummy_levels(df, DUMMY_COLUMNS)
     exprs = [F.coalesce(F.when(~F.isnan(F.col(c).cast("double")), F.col(c).cast("double")),
                         F.lit(0.0)) for c in TRAINING_NUMERIC]
     exprs += [F.coalesce((F.col(c) == F.lit(lv)).cast("double"), F.lit(0.0))
               for c in DUMMY_COLUMNS for lv in levels[c]]
     names = TRAINING_NUMERIC + [f"{c}_{lv}" for c in DUMMY_COLUMNS for lv in levels[c]]
-    return df.select(TRANSACTION_ID, TARGET, *[e.alias(position_name(i)) for i, e in enumerate(exprs)]), names
+    return df.select(TRANSACTION_ID, TARGET, *keep, *[e.alias(position_name(i)) for i, e in enumerate(exprs)]), names
 
 
 def position_name(i: int) -> str:
