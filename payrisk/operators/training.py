@@ -38,7 +38,8 @@ def logistic_estimator(n_train: int, label: str, max_iter: int = 1000) -> Logist
 
 
 def forest_estimator(label: str, trees: int = 100, seed: int | None = 42,
-                     depth: int = FOREST_DEPTH, weight_col: str | None = CLASS_WEIGHT) -> RandomForestClassifier:
+                     depth: int = FOREST_DEPTH, weight_col: str | None = CLASS_WEIGHT,
+                     leaf_rows: int = 1) -> RandomForestClassifier:
     """Bootstrapped Gini trees trying a square-root share of features per split.
 
     With ``weight_col`` the rows carry class-balancing weights (see ``with_class_weights``):
@@ -47,7 +48,7 @@ def forest_estimator(label: str, trees: int = 100, seed: int | None = 42,
     """
     rf = RandomForestClassifier(featuresCol=FEATURES_VEC, labelCol=label, numTrees=trees,
                                 featureSubsetStrategy="sqrt", impurity="gini", bootstrap=True,
-                                maxDepth=depth, maxBins=32, subsamplingRate=1.0)
+                                maxDepth=depth, maxBins=32, subsamplingRate=1.0, minInstancesPerNode=leaf_rows)
     if weight_col:
         rf = rf.setWeightCol(weight_col)
     return rf.setSeed(seed) if seed is not None else rf
