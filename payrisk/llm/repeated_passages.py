@@ -267,18 +267,18 @@ def find_passages(documents: DataFrame) -> DataFrame:
     documents = documents.select("doc_id", "text")
     kind = documents.schema["doc_id"].dataType.simpleString()
     schema = ", ".join(f"{c} long" for c in WINDOW_COLUMNS)
-    met = stored(_met(documents.select("text").mapInArrow(_windows, schema)), "met")
+    met = stored(_met(documents.select("text").mapInArrow(_windows, schema)), "met", free_shuffles=True)
     needed = met.select(F.explode(F.array("text_key", "other_key")).alias("text_key")).distinct()
     sequences = stored(documents.select("text")
                        .mapInArrow(_sequences(bitmap_of(needed, "text_key")), "text_key long, sequence array<int>")
                        .dropDuplicates(["text_key"]), "sequences")
-    first_turn = stored(_compared(met.where(F.col("hashes") >= MIN_HASHES), sequences), "found")
-    places = stored(_open_places(met, first_turn), "places")
+    first_turn = stored(_compared(met.where(F.col("hashes") >= MIN_HASHES), sequences), "found", free_shuffles=True)
+    places = stored(_open_places(met, first_turn), "places", free_shuffles=True)
     near = sequences.join(places, "text_key")
     bitmap = bitmap_of(near.mapInArrow(_runs(None), schema), "minimum")
-    again = stored(_met(near.mapInArrow(_runs(bitmap), schema)), "met-again")
-    found = first_turn.union(stored(_compared(again, sequences), "found-again"))
-    texts = stored(documents.mapInArrow(_texts, f"doc_id {kind}, text_key long, n_words long"), "texts")
+    again = stored(_met(near.mapInArrow(_runs(bitmap), schema)), "met-again", free_shuffles=True)
+    found = first_turn.union(stored(_compared(again, sequences), "found-again", free_shuffles=True))
+    texts = stored(documents.mapInArrow(_texts, f"doc_id {kind}, text_key long, n_words long"), "texts", free_shuffles=True)
     same = texts.groupBy("text_key").agg(F.min("doc_id").alias("first_doc_id"), F.count("*").alias("n"),
                                          F.first("n_words").alias("n_words"))
     whole = same.where((F.col("n") > 1) & (F.col("n_words") >= MIN_WORDS)).select(
@@ -286,7 +286,7 @@ def find_passages(documents: DataFrame) -> DataFrame:
     spans = (found.select("text_key", "start", "end", "other_key")
              .union(found.select("other_key", "other_start", "other_end", "other_key")).union(whole)
              .where(F.col("end") - F.col("start") >= MIN_WORDS).distinct())
-    merged = stored(_merged(spans).join(same.select(F.col("text_key").alias("other_key"), "first_doc_id"), "other_key"), "spans")
+    merged = stored(_merged(spans).join(same.select(F.col("text_key").alias("other_key"), "first_doc_id"), "other_key"), "spans", free_shuffles=True)
     return texts.join(merged, "text_key").select("doc_id", "start", "end", "first_doc_id").distinct()
 
 
