@@ -24,8 +24,13 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without the boilerplate lines of their source; those left without a word go."""
+    """Documents without the boilerplate lines of their source; those left without a word, or null, go.
+
+    A column ``n_chars`` is brought up to date.
+    """
     cleaned = drop_boilerplate(docs).where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    if "n_chars" not in docs.columns:
+        return cleaned
     return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
@@ -42,10 +47,13 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The mixture: documents with the words taken from them and the slot where they first appear."""
+    """The mixture: documents with ``taken``, the words taken from them, and ``first_slot``, where they first appear.
+
+    Columns of these names that the documents already have are replaced.
+    """
     schedule, _ = mix_sources(docs, ordered_weights(docs))
     taken = schedule.groupBy("doc_id").agg(F.sum("n_words").alias("taken"), F.min("slot").alias("first_slot"))
-    return docs.join(taken, "doc_id")
+    return docs.drop("taken", "first_slot").join(taken, "doc_id")
 
 
 STAGES = [

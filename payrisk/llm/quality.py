@@ -141,7 +141,7 @@ def judge_quality(documents: DataFrame, labels: DataFrame, stratum: str = "lang"
     ignored.  Texts under 20 words, or with over 30% of their words in repeated windows, fail
     whatever the labels say.  Each row gives one row.
     """
-    counts = stored(text_counts(documents.withColumnRenamed(stratum, "stratum"), "stratum"), "text-counts")
+    counts = stored(text_counts(documents.select("doc_id", "text", F.col(stratum).alias("stratum")), "stratum"), "text-counts")
     signals = counts.select("*", *[F.coalesce(F.expr(f"try_divide({v.replace(' /', ',')})"), F.lit(0.0)).alias(s)
                                    for s, v in SIGNALS.items()])
     good = labels.where("quality is not null").groupBy("doc_id").agg((F.min("quality") == 1).alias("good"))

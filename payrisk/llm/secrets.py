@@ -21,8 +21,9 @@ STRONG = {
 }
 # kind: pattern, and the part of a credential that it can be.
 WEAK = {
-    "identifier": (r"(?<![A-Za-z0-9])(?=[A-Z]*[0-9])(?=[0-9]*[A-Z])[A-Z0-9]{16,32}(?![A-Za-z0-9])", "identifier"),
-    "key": (r"(?<![A-Za-z0-9+/_-])(?=[^0-9\s]*[0-9])(?=[^a-z\s]*[a-z])(?=[^A-Z\s]*[A-Z])[A-Za-z0-9+/_-]{32,}+",
+    "identifier": (r"(?<![A-Za-z0-9])(?=[A-Z]*[0-9])(?=[0-9]*[A-Z])[A-Z0-9]{16,}+(?![a-z])", "identifier"),
+    "key": (r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[A-Z0-9+/_-]*[a-z])(?=[a-z0-9+/_-]*[A-Z])"
+            r"[A-Za-z0-9+/_-]{32,}+",
             "secret"),
     "endpoint": (r"(?<![A-Za-z0-9])(?:https?|ftp|ssh|jdbc:[a-z]+|postgres(?:ql)?|mysql|mongodb|redis|amqps?|s3)"
                  r"://[^\s\x22'<>]+", "endpoint"),
