@@ -142,13 +142,16 @@ def _sequences(bitmap: np.ndarray):
     return give
 
 
-def _runs(bitmap: np.ndarray | None):
+def _runs(bitmap: np.ndarray | None, kinds: tuple[int, ...] = (0, 1)):
     """Windows of the second turn: runs as long as a passage, near the places of earlier meetings.
 
     Without a bitmap these are the runs outside of found passages, else all whose key the bitmap holds.
+    A run's key is made of all its words (kind 0), or of its ends and middle (kind 1).
     """
     width = MIN_WORDS - SHINGLE + 1
     half = width // 2
+    # Every SHINGLE-th shingle covers all words of a run.
+    keyed = (range(0, width, SHINGLE), (0, half, width - 1))
 
     def give(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -162,10 +165,9 @@ def _runs(bitmap: np.ndarray | None):
                     for span in batch.column("spans")[row].as_py() or []:
                         wanted[span["start"]:max(0, span["end"] - MIN_WORDS + 1)] = False
                 at = np.flatnonzero(wanted)
-                # Every SHINGLE-th shingle covers all words of a run.
-                for kind, places in enumerate((range(0, width, SHINGLE), (0, half, width - 1))):
+                for kind in kinds:
                     key = np.full(len(at), kind, np.uint64)
-                    for place in places:
+                    for place in keyed[kind]:
                         key = mix(key + own[at + place])
                     keep = slice(None) if bitmap is None else passes(bitmap, key)
                     n = len(at[keep])
@@ -276,7 +278,10 @@ def find_passages(documents: DataFrame) -> DataFrame:
     places = stored(_open_places(met, first_turn), "places", free_shuffles=True)
     near = sequences.join(places, "text_key")
     bitmap = bitmap_of(near.mapInArrow(_runs(None), schema), "minimum")
-    again = stored(_met(near.mapInArrow(_runs(bitmap), schema)), "met-again", free_shuffles=True)
+    # One kind of key after the other, so that only half of the runs are on disk at once.
+    by_kind = [stored(_met(near.mapInArrow(_runs(bitmap, (kind,)), schema)), "met-again", free_shuffles=True) for kind in (0, 1)]
+    again = by_kind[0].union(by_kind[1]).groupBy("text_key", "other_key", "lane").agg(
+        F.min("first").alias("first"), F.max("last").alias("last"), F.min("shift").alias("shift"))
     found = first_turn.union(stored(_compared(again, sequences), "found-again", free_shuffles=True))
     texts = stored(documents.mapInArrow(_texts, f"doc_id {kind}, text_key long, n_words long"), "texts", free_shuffles=True)
     same = texts.groupBy("text_key").agg(F.min("doc_id").alias("first_doc_id"), F.count("*").alias("n"),
