@@ -13,10 +13,10 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from payrisk.llm.tables import read_table, stored
+from payrisk.llm.tables import stored
 from payrisk.llm.vectors import matrix, whole_vectors
 
 POSITIVES = 5
@@ -168,8 +168,6 @@ def mine_hard_negatives(rows: DataFrame, is_anchor: Column, positives: int = POS
                     F.col("score").alias("negative_score")))
 
 
-def hard_negatives_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hard negatives of every fiftieth embedding, after moving the labels of every seventh by one."""
-    rows = whole_vectors(read_table(spark, data_dir, "embeddings").where("label is not null"), SCALE, "label")
-    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
-    return mine_hard_negatives(rows.withColumn("label", moved), F.col("vec_id") % 50 == 0)
+def hard_negatives_of(embeddings: DataFrame, is_anchor: Column) -> DataFrame:
+    """Hard negatives of a table of embeddings: vec_id, embedding and label."""
+    return mine_hard_negatives(whole_vectors(embeddings.where("label is not null"), SCALE, "label"), is_anchor)

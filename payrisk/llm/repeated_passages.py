@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from payrisk.llm.bitmaps import bitmap_of, passes
 from payrisk.llm.shingles import SHINGLE, mix, shingles, small_batches
-from payrisk.llm.tables import read_table, stored
+from payrisk.llm.tables import read_table, stored, temporary
 
 # Words of the shortest passage.
 MIN_WORDS = 50
@@ -269,13 +269,13 @@ def find_passages(documents: DataFrame) -> DataFrame:
     documents = documents.select("doc_id", "text")
     kind = documents.schema["doc_id"].dataType.simpleString()
     schema = ", ".join(f"{c} long" for c in WINDOW_COLUMNS)
-    met = stored(_met(documents.select("text").mapInArrow(_windows, schema)), "met", free_shuffles=True)
-    needed = met.select(F.explode(F.array("text_key", "other_key")).alias("text_key")).distinct()
-    sequences = stored(documents.select("text")
-                       .mapInArrow(_sequences(bitmap_of(needed, "text_key")), "text_key long, sequence array<int>")
-                       .dropDuplicates(["text_key"]), "sequences")
-    first_turn = stored(_compared(met.where(F.col("hashes") >= MIN_HASHES), sequences), "found", free_shuffles=True)
-    places = stored(_open_places(met, first_turn), "places", free_shuffles=True)
+    with temporary(_met(documents.select("text").mapInArrow(_windows, schema)), "met") as met:
+        needed = met.select(F.explode(F.array("text_key", "other_key")).alias("text_key")).distinct()
+        sequences = stored(documents.select("text")
+                           .mapInArrow(_sequences(bitmap_of(needed, "text_key")), "text_key long, sequence array<int>")
+                           .dropDuplicates(["text_key"]), "sequences", free_shuffles=True)
+        first_turn = stored(_compared(met.where(F.col("hashes") >= MIN_HASHES), sequences), "found", free_shuffles=True)
+        places = stored(_open_places(met, first_turn), "places", free_shuffles=True)
     near = sequences.join(places, "text_key")
     bitmap = bitmap_of(near.mapInArrow(_runs(None), schema), "minimum")
     # One kind of key after the other, so that only half of the runs are on disk at once.

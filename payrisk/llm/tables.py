@@ -23,14 +23,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def stored(df: DataFrame, name: str, free_shuffles: bool = False) -> DataFrame:
-    """Write ``df`` once to the shared working folder and read it back.
-
-    Later passes read columns from the files instead of repeating the plan, and the loss of
-    an executor costs nothing that was stored.  ``free_shuffles`` gives back the disk of the
-    shuffles at once, for jobs with several large ones; ``df`` itself should not be run again.
-    """
-    path = fresh_path(df.sparkSession, name)
+def _write(df: DataFrame, path: str, free_shuffles: bool) -> None:
     conf = df.sparkSession.conf
     before = conf.get(FREE_SHUFFLES, "false")
     if free_shuffles:
@@ -40,6 +33,17 @@ def stored(df: DataFrame, name: str, free_shuffles: bool = False) -> DataFrame:
     finally:
         if free_shuffles:
             conf.set(FREE_SHUFFLES, before)
+
+
+def stored(df: DataFrame, name: str, free_shuffles: bool = False) -> DataFrame:
+    """Write ``df`` once to the shared working folder and read it back.
+
+    Later passes read columns from the files instead of repeating the plan, and the loss of
+    an executor costs nothing that was stored.  ``free_shuffles`` gives back the disk of the
+    shuffles at once, for jobs with several large ones; ``df`` itself should not be run again.
+    """
+    path = fresh_path(df.sparkSession, name)
+    _write(df, path, free_shuffles)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -47,11 +51,12 @@ def stored(df: DataFrame, name: str, free_shuffles: bool = False) -> DataFrame:
 def temporary(df: DataFrame, name: str) -> Iterator[DataFrame]:
     """``df`` as a stored table that is deleted at the end of the ``with`` block.
 
-    Whatever is derived from it and needed later must be stored inside the block.
+    Its shuffles are freed as in ``stored``.  Whatever is derived from it and needed later must be
+    stored inside the block.
     """
     spark = df.sparkSession
     path = fresh_path(spark, name)
-    df.write.parquet(path)
+    _write(df, path, True)
     try:
         yield spark.read.schema(df.schema).parquet(path)
     finally:
