@@ -76,6 +76,20 @@ def snapshot_instant(df: DataFrame, ts: str = EVENT_TS) -> int | None:
     return df.agg(F.unix_micros(F.max(ts) + F.expr("INTERVAL 24 HOURS")).alias("snapshot")).first()["snapshot"]
 
 
+def customer_totals(df: DataFrame, ts: str = EVENT_TS, customer: str = CUSTOMER_ID,
+                    txn_id: str = TRANSACTION_ID, amount: str = "Amount") -> DataFrame:
+    """Latest time (``_last``), Frequency and Monetary of each customer, the null customer included."""
+    return df.groupBy(customer).agg(
+        F.max(ts).alias("_last"), F.count(txn_id).alias("Frequency"),
+        F.coalesce(F.sum(amount), F.lit(0.0)).cast("double").alias("Monetary"))
+
+
+def merge_totals(a: DataFrame, b: DataFrame, customer: str = CUSTOMER_ID) -> DataFrame:
+    """``customer_totals`` of the transactions behind both tables, which must not share any."""
+    return a.unionByName(b).groupBy(customer).agg(
+        F.max("_last").alias("_last"), F.sum("Frequency").alias("Frequency"), F.sum("Monetary").alias("Monetary"))
+
+
 def rfm(df: DataFrame, ts: str = EVENT_TS, customer: str = CUSTOMER_ID,
         txn_id: str = TRANSACTION_ID, amount: str = "Amount", snapshot=None) -> DataFrame:
     """Recency (whole days to the snapshot), Frequency (transactions) and Monetary (signed sum).
@@ -83,11 +97,13 @@ def rfm(df: DataFrame, ts: str = EVENT_TS, customer: str = CUSTOMER_ID,
     ``df`` holds distinct transactions with a valid, parsed event time in ``ts``.  The snapshot
     comes from the customers' latest times, the null customer's included, so ``df`` is read once.
     """
-    totals = df.groupBy(customer).agg(
-        F.max(ts).alias("_last"), F.count(txn_id).alias("Frequency"),
-        F.coalesce(F.sum(amount), F.lit(0.0)).cast("double").alias("Monetary"))
+    totals = customer_totals(df, ts, customer, txn_id, amount)
+    return rfm_of_totals(totals if snapshot is not None else stored(totals, "customer_totals"), customer, snapshot)
+
+
+def rfm_of_totals(totals: DataFrame, customer: str = CUSTOMER_ID, snapshot=None) -> DataFrame:
+    """RFM from ``customer_totals``, which should be a stored table unless ``snapshot`` is given."""
     if snapshot is None:
-        totals = stored(totals, "customer_totals")
         snapshot = snapshot_instant(totals, "_last")
     snap = F.timestamp_micros(F.lit(snapshot))
     return (totals.where(F.col(customer).isNotNull())
