@@ -102,22 +102,30 @@ def fit_modes(df: DataFrame, cols: list[str]) -> dict[str, str | None]:
 
 def fit_levels(df: DataFrame, cols: list[str]) -> dict[str, list[str]]:
     """Sorted distinct non-null values of each column; each one names an output column."""
-    rows = (category_counts(df, cols, target=None).where(F.col("category").isNotNull())
+    return levels_of(category_counts(df, cols, target=None), cols)
+
+
+def levels_of(counts: DataFrame, cols: list[str]) -> dict[str, list[str]]:
+    """The values of each column as in ``fit_levels``, from ``category_counts``."""
+    rows = (counts.where(F.col("category").isNotNull() & F.col("feature").isin(cols))
             .select("feature", "category").collect())
     return {c: sorted((r["category"] for r in rows if r["feature"] == c), key=lambda s: s.encode("utf-8"))
             for c in cols}
 
 
 def fit_woe(df: DataFrame, cols: list[str], target: str = TARGET, eps: float = WOE_EPSILON,
-            mode_fill: bool = False) -> tuple[DataFrame, float, dict[str, str | None]]:
+            mode_fill: bool = False, counts: DataFrame | None = None) -> tuple[DataFrame, float, dict[str, str | None]]:
     """Weight of evidence of every category; returns (table, fallback, modes).
 
     The table holds (feature, category, counts, woe, fallback_woe) and stays distributed.  The
     fallback is the overall log-odds, for null and unseen categories.  With ``mode_fill``, rows
-    without a category count towards the column's mode.  The source is grouped once, and a
-    non-binary target fails the fit.
+    without a category count towards the column's mode.  The source is grouped once, or not at all
+    if its stored ``category_counts`` are given, and a non-binary target fails the fit.
     """
-    counts = stored(category_counts(df, cols, target), "category_counts")
+    if counts is None:
+        counts = stored(category_counts(df, cols, target), "category_counts")
+    else:
+        counts = counts.where(F.col("feature").isin(cols))
     totals = (counts.groupBy("feature").agg(F.sum("good_count").alias("G"), F.sum("bad_count").alias("B"),
                                             F.sum("invalid_count").alias("invalid"))
               .agg(F.max("invalid").alias("invalid"), F.max("G").alias("G"), F.max("B").alias("B")).first())

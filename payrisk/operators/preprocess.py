@@ -17,11 +17,12 @@ from payrisk.functions.columns import calendar_parts
 from payrisk.operators.aggregates import (account_features, aggregate_names,
                                           attach_account_aggregates)
 from payrisk.operators.cleaning import EVENT_TS, stored_valid_events
-from payrisk.operators.encoders import (distinct_names, fit_levels, fit_medians, fit_modes,
-                                        fit_moments, fit_woe, impute_columns, load_json,
-                                        one_hot_columns, save_json, scale_expr, woe_encode)
+from payrisk.operators.encoders import (category_counts, distinct_names, fit_medians, fit_moments, fit_woe,
+                                        impute_columns, levels_of, load_json, modes_of, one_hot_columns,
+                                        save_json, scale_expr, woe_encode)
 from payrisk.schema import (ACCOUNT_ID, CUSTOMER_ID, EVENT_TIME, MODEL_NUMERIC_FEATURES, NUMERIC_COLUMNS,
                             ONE_HOT_COLUMNS, TARGET, TRANSACTION_ID, WOE_COLUMNS)
+from payrisk.session import stored
 
 # The raw columns that features, labels and lookups are made from.
 MODEL_INPUTS = [TRANSACTION_ID, TARGET, ACCOUNT_ID, CUSTOMER_ID, EVENT_TIME, *NUMERIC_COLUMNS,
@@ -126,12 +127,17 @@ def fit_preprocessor(base: DataFrame, numeric: list[str] | None = None,
     moments = fit_moments(imputed, kept) if kept else {}
     if not scale_aggregates:
         moments.update({c: (0.0, 1.0) for c in kept if c in aggregate_names()})
-    table, fallback, modes = fit_woe(base, woe, target, mode_fill=True) if woe else (None, 0.0, {})
-    if one_hot:
-        modes.update(fit_modes(base, one_hot))
+    table, fallback, modes, levels = None, 0.0, {}, {}
+    if woe or one_hot:  # one grouping serves weights, modes and levels
+        counts = stored(category_counts(base, list(dict.fromkeys(woe + one_hot)), target if woe else None), "category_counts")
+        if woe:
+            table, fallback, modes = fit_woe(base, woe, target, mode_fill=True, counts=counts)
+        if one_hot:
+            modes.update(modes_of(counts, one_hot))
+            levels = levels_of(counts, one_hot)
     return Preprocessor(
         numeric=numeric, medians=medians,
         means={c: moments[c][0] for c in kept}, stds={c: moments[c][1] for c in kept},
-        one_hot=one_hot, levels=fit_levels(base, one_hot) if one_hot else {},
+        one_hot=one_hot, levels=levels,
         woe_columns=woe, modes=modes, woe=table,
         fallback_woe=fallback if unseen_value is None else unseen_value)
