@@ -53,3 +53,27 @@ def test_stored_model_scores_identically(spark):
     b = tr.predict(loaded, df, ["TransactionId"]).orderBy("TransactionId").collect()
     assert a == b
     assert spark.read.parquet(f"{path}/examples").count() == 5
+
+
+def test_equal_rows_of_a_forest_share_their_whole_weight(spark):
+    columns = ["FraudResult", "_bin0"]
+    rows = spark.range(5003).select(F.when(F.col("id") < 3, 1).otherwise(0).alias("FraudResult"),
+                                    F.lit(2.0).alias("_bin0"), F.lit(0.5).alias("w"))
+    out = tr.gathered(rows, columns, "w")
+    sums = {r[0]: (r[1], r[2]) for r in out.groupBy("FraudResult").agg(F.count("w"), F.sum("w")).collect()}
+    assert sums[1] == (3, 1.5)
+    assert sums[0][0] == tr.MOST_COPIES and math.isclose(sums[0][1], 2500.0)
+
+
+def test_bins_keep_rare_values_of_a_column_with_few(spark):
+    df = spark.range(5000).select(F.when(F.col("id") == 7, 1.0).otherwise(0.0).alias("rare"), F.col("id").cast("double").alias("many"))
+    rare, many = tr.bin_edges(df, ["rare", "many"])
+    assert rare == [0.0, 1.0]
+    assert 30 <= len(many) <= tr.FOREST_BINS and many == sorted(many)
+
+
+def test_a_forest_reads_an_even_share_of_rows_in_each_task(spark, monkeypatch):
+    monkeypatch.setattr(tr, "TASK_ROWS", 100)
+    rows = spark.range(3000).coalesce(1).select(F.lit(0).alias("FraudResult"), F.col("id").alias("_bin0"), F.lit(1.0).alias("w"))
+    sizes = [len(part) for part in tr.gathered(rows, ["FraudResult", "_bin0"], "w").rdd.glom().collect()]
+    assert len(sizes) == 30 and max(sizes) <= 200
