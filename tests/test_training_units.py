@@ -77,3 +77,12 @@ def test_a_forest_reads_an_even_share_of_rows_in_each_task(spark, monkeypatch):
     rows = spark.range(3000).coalesce(1).select(F.lit(0).alias("FraudResult"), F.col("id").alias("_bin0"), F.lit(1.0).alias("w"))
     sizes = [len(part) for part in tr.gathered(rows, ["FraudResult", "_bin0"], "w").rdd.glom().collect()]
     assert len(sizes) == 30 and max(sizes) <= 200
+
+
+def test_rows_of_a_forest_remember_their_nodes(spark):
+    forest = tr.forest_estimator("FraudResult", trees=5, weight_col=None)
+    assert forest.getCacheNodeIds()
+    rows = _data(spark, 400).cache()
+    by_walking = tr.fit_pipeline(rows, ["f0", "f1"], forest.copy().setCacheNodeIds(False))
+    remembered = tr.fit_pipeline(rows, ["f0", "f1"], forest)
+    assert by_walking.stages[-1].toDebugString.split("\n")[1:] == remembered.stages[-1].toDebugString.split("\n")[1:]
