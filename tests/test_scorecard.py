@@ -52,6 +52,12 @@ def test_drift_equals_a_plain_version(spark):
         assert found[feature] == pytest.approx(psi, rel=1e-9)
 
 
+def test_drift_reads_the_records_once(spark):
+    old, new = (spark.createDataFrame(made_up(50, seed), ROWS).select("c") for seed in (1, 2))
+    plan = stability_index(old, new, ["c"])._jdf.queryExecution().optimizedPlan().toString()
+    assert "Union" not in plan
+
+
 def test_scorecard_is_the_optimum_and_explains_every_score(spark, tmp_path):
     rows, new = made_up(800, 3), made_up(60, 4, shift=5.0)
     card = fit_scorecard(spark.createDataFrame(rows, ROWS), ["a", "b"], ["c"])
