@@ -6,6 +6,7 @@ from pyspark.sql import types as T
 
 from payrisk.plans.features import load_csv_transactions
 from payrisk.schema import RAW_TRANSACTIONS
+from payrisk.session import compiled_in_parts
 from payrisk.sources.csv_files import read_csv_records
 from tests.builders import raw_frame, raw_rows
 
@@ -50,3 +51,22 @@ def test_loads_like_the_table(spark, tmp_path):
     assert loaded.dtypes == expected.dtypes and expected.count() > 0
     assert loaded.exceptAll(expected).count() == 0 and expected.exceptAll(loaded).count() == 0
     assert loaded.columns == RAW_TRANSACTIONS.fieldNames()
+
+
+def test_the_limit_of_generated_methods_is_lowered_for_a_block_only(spark):
+    setting = "spark.sql.codegen.hugeMethodLimit"
+    before = spark.conf.get(setting)
+    try:
+        with compiled_in_parts(spark):
+            assert int(spark.conf.get(setting)) == 8000
+            raise KeyError
+    except KeyError:
+        assert spark.conf.get(setting) == before
+
+
+def test_only_malformed_records_are_written_out_again(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('id,text,x\n1,"a, b",1\ntwo,"a, b",1\n')
+    good, bad = read_csv_records(spark, str(tmp_path), SCHEMA)
+    assert good.count() == 1 and [r.record for r in bad.collect()] == ['two,"a, b",1']
+    typed = spark.read.parquet(good.inputFiles()[0].rsplit("/", 1)[0])
+    assert typed.where("record is not null").count() == 1
