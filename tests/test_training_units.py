@@ -72,6 +72,15 @@ def test_bins_keep_rare_values_of_a_column_with_few(spark):
     assert 30 <= len(many) <= tr.FOREST_BINS and many == sorted(many)
 
 
+def test_indicators_get_their_bins_without_a_sketch(spark, monkeypatch):
+    sketched, sketch = [], F.approx_count_distinct
+    monkeypatch.setattr(tr.F, "approx_count_distinct", lambda c: sketched.append(c) or sketch(c))
+    df = spark.range(50).select((F.col("id") % 2).alias("both"), F.lit(1).alias("one"), F.lit(None).cast("double").alias("none"),
+                                (F.col("id") % 3).alias("three"))
+    assert tr.bin_edges(df, df.columns) == [[0.0, 1.0], [1.0], [], [0.0, 1.0, 2.0]]
+    assert len(sketched) == 1
+
+
 def test_a_forest_reads_an_even_share_of_rows_in_each_task(spark, monkeypatch):
     monkeypatch.setattr(tr, "TASK_ROWS", 100)
     rows = spark.range(3000).coalesce(1).select(F.lit(0).alias("FraudResult"), F.col("id").alias("_bin0"), F.lit(1.0).alias("w"))
