@@ -5,6 +5,7 @@ import random
 import tempfile
 
 import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payrisk.functions.columns import holdout_flag
@@ -95,3 +96,24 @@ def test_rows_of_a_forest_remember_their_nodes(spark):
     by_walking = tr.fit_pipeline(rows, ["f0", "f1"], forest.copy().setCacheNodeIds(False))
     remembered = tr.fit_pipeline(rows, ["f0", "f1"], forest)
     assert by_walking.stages[-1].toDebugString.split("\n")[1:] == remembered.stages[-1].toDebugString.split("\n")[1:]
+
+
+def test_logistic_fit_reaches_the_optimum_of_all_rows_in_few_passes(spark, monkeypatch):
+    monkeypatch.setattr(tr, "START_ROWS", 200)
+    df = _data(spark, 3000).cache()
+    passes, run = [], DataFrame.mapInPandas
+    monkeypatch.setattr(DataFrame, "mapInPandas", lambda d, *a, **k: passes.append(d.count()) or run(d, *a, **k))
+    model = tr.fit_logistic(df, ["f0", "f1"], "FraudResult")
+    assert sum(n == 3000 for n in passes) <= 6
+    lr, pdf = model.stages[-1], df.toPandas()
+    x, y, w = pdf[["f0", "f1"]].to_numpy(), pdf["FraudResult"].to_numpy(), lr.coefficients.toArray()
+    p = 1 / (1 + np.exp(-(x @ w + lr.intercept)))
+    assert np.abs(np.append(x.T @ (p - y) + w, np.sum(p - y))).max() < 1e-5
+    scored = {r.TransactionId: r.probability for r in tr.predict(model, df, ["TransactionId"]).collect()}
+    assert np.allclose([scored[i] for i in pdf["TransactionId"]], p)
+
+
+def test_logistic_fit_of_one_class_predicts_it(spark):
+    df = _data(spark, 50).withColumn("FraudResult", F.lit(0))
+    model = tr.fit_logistic(df, ["f0", "f1"], "FraudResult")
+    assert {r.prediction for r in tr.predict(model, df, []).collect()} == {0.0}
