@@ -117,3 +117,13 @@ def test_logistic_fit_of_one_class_predicts_it(spark):
     df = _data(spark, 50).withColumn("FraudResult", F.lit(0))
     model = tr.fit_logistic(df, ["f0", "f1"], "FraudResult")
     assert {r.prediction for r in tr.predict(model, df, []).collect()} == {0.0}
+
+
+def test_a_forest_scores_rows_with_equal_bins_once(spark, monkeypatch):
+    df = _data(spark, 300).withColumns({"f0": F.round("f0"), "f1": F.round(F.col("f1") / 25)}).cache()
+    model = tr.fit_pipeline(df, ["f0", "f1"], tr.forest_estimator("FraudResult", trees=10, weight_col=None))
+    expected = sorted(tr.predict(model, df, ["TransactionId"]).collect())
+    scored, predict = [], tr.predict
+    monkeypatch.setattr(tr, "predict", lambda m, d, keep: scored.append(d.count()) or predict(m, d, keep))
+    assert sorted(tr.predict_stored(model, df, ["TransactionId"]).collect()) == expected
+    assert scored == [df.select("f0", "f1").distinct().count()]
