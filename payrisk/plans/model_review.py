@@ -37,7 +37,7 @@ def scored_holdout(spark: SparkSession, data_dir: str, extra: tuple[str, ...] =
     """Test rows with the forest's prediction and probability, stored; ``keep`` columns pass unchanged."""
     model, names = fraud_forest(spark, data_dir)
     wide, _ = training_frame(holdout_rows(spark, data_dir, extra), levels_of(names), keep)
-    return stored(tr.predict(model, wide, [TRANSACTION_ID, TARGET, *keep]), "scored")
+    return stored(tr.predict_stored(model, wide, [TRANSACTION_ID, TARGET, *keep]), "scored")
 
 
 def bias_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
