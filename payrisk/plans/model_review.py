@@ -68,7 +68,7 @@ def feature_importance_job(spark: SparkSession, data_dir: str) -> DataFrame:
     model, names = fraud_forest(spark, data_dir)
     variants = review.shuffled_variants(holdout_rows(spark, data_dir), TARGET, columns, SHUFFLES)
     wide, _ = training_frame(variants.withColumn(TRANSACTION_ID, F.lit(None).cast("long")), levels_of(names), ("variant",))
-    scored = stored(tr.predict(model, wide, [TARGET, "variant"]), "scored")
+    scored = stored(tr.predict_stored(model, wide, [TARGET, "variant"]), "scored")
     areas = {r["variant"]: r["auc_score"] for r in score_auc_by(scored, TARGET, "probability", "variant").collect()}
     found = spark.createDataFrame(review.importances(areas, columns, SHUFFLES),
                                   "column string, auc double, shuffled_auc double, importance double")
